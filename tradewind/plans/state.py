@@ -39,7 +39,7 @@ def limit_key(scope: Column, account_id: Column, ip: Column, email: Column) -> C
     return F.when(key.isNotNull() & group.isNotNull(), F.concat(group, F.lit(":"), key))
 
 
-def _limit_params(scope: Column) -> tuple[Column, Column]:
+def limit_params(scope: Column) -> tuple[Column, Column]:
     limit = F.coalesce(*[F.when(scope == s, F.lit(n)) for s, (_, n, _) in RATE_LIMITS.items()])
     period = F.coalesce(*[F.when(scope == s, F.lit(p)) for s, (_, _, p) in RATE_LIMITS.items()])
     return limit.cast("bigint"), period.cast("bigint")
@@ -70,7 +70,7 @@ def audit_requests(requests: DataFrame) -> DataFrame:
     ``requests`` needs request_id, ts, scope, account_id, ip, email and
     must hold one row per request_id.  Requests with a null key are allowed.
     """
-    limit, period = _limit_params(F.col("scope"))
+    limit, period = limit_params(F.col("scope"))
     keyed = requests.select("request_id", "scope",
                             limit_key(F.col("scope"), F.col("account_id"), F.col("ip"),
                                       F.col("email")).alias("limit_key"),
