@@ -118,10 +118,12 @@ def signup_messages(requests: DataFrame) -> DataFrame:
         F.concat(F.lit("Для подтверждения регистрации используйте токен: "), token).alias("message"))
 
 
-def as_outbox(order_rows: DataFrame) -> DataFrame:
-    """Order messages in the outbox shape."""
+def as_outbox(order_rows: DataFrame, key: F.Column | None = None) -> DataFrame:
+    """Order messages in the outbox shape; ``key`` makes the event id (default: the order)."""
+    if key is None:
+        key = F.concat(F.lit("order:"), F.col("purchase_id").cast("string"))
     return order_rows.select(
-        F.concat(F.lit("order:"), F.col("purchase_id").cast("string")).alias("key"),
+        key.alias("key"),
         F.lit("order_confirmation").alias("type"), F.col("recipient").alias("to"), "subject",
         F.col("purchase_id").alias("order_id"), F.col("total").alias("order_total"),
         F.lit(None).cast("string").alias("token"), F.current_timestamp().alias("timestamp"),
