@@ -86,3 +86,14 @@ def test_ledger_never_negative_and_consistent(spark, data_root, tables):
         offer_rows.sort(key=lambda r: (r.purchase_id, r.line_id))
         for a, b in zip(offer_rows, offer_rows[1:]):
             assert b.stock_before == a.stock_after
+
+
+@pytest.mark.parametrize("finish_rows", [0, 50, 10_000_000])
+def test_rounds_and_ordered_pass_agree(spark, data_root, finish_rows, monkeypatch):
+    root = os.path.join(data_root, "sf0.01")
+    monkeypatch.setattr(changes, "SEQUENTIAL_FINISH_ROWS", finish_rows)
+    original = changes.allocate_stock
+    monkeypatch.setattr(changes, "allocate_stock",
+                        lambda c, d, r, finish_rows=finish_rows: original(c, d, r, finish_rows))
+    got = {r.purchase_id: r.outcome for r in changes.order_confirmation(spark, root).collect()}
+    assert got == _confirm_one_by_one(root)

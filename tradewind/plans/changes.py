@@ -15,17 +15,23 @@ In each round every undecided order is
 The earliest undecided order always satisfies one of the two, so every
 round settles at least one order and the rounds end with exactly the
 sequential answer; in practice most orders settle in the first rounds.
+Once the undecided orders' demand fits a fixed row bound, one ordered pass
+settles the rest exactly (the rounds' per-job overhead is then wasted).
 Each round's state is written to the run folder, which keeps lineage short.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tradewind.functions.checks import is_blank, trim_ws
 from tradewind.operators.pricing import first_offer, price_lines
+from tradewind.operators.sequential import fold_sorted
 from tradewind.session import new_run_dir
 from tradewind.sources.tables import Tables
 
@@ -131,8 +137,65 @@ def _settle_round(state: DataFrame, demand: DataFrame) -> DataFrame:
                     .otherwise("undecided").alias("status")))
 
 
-def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str) -> DataFrame:
-    """Accepted or rejected for every candidate order, as if confirmed one by one in id order."""
+# Largest number of (order, offer) demand rows settled in one ordered pass.
+SEQUENTIAL_FINISH_ROWS = 2_000_000
+
+_FINISH = T.StructType([T.StructField("purchase_id", T.LongType()),
+                        T.StructField("status", T.StringType())])
+
+
+def _finish_step(rows: Iterator[dict]) -> Iterator[dict]:
+    """Settle undecided orders one by one; rows sorted by (purchase_id, offer_key)."""
+    used: dict[int, int] = {}
+    current, lines = None, []
+
+    def settle():
+        ok = all(r["accepted_before"] + used.get(r["offer_key"], 0) + r["demand"] <= r["stock"]
+                 for r in lines)
+        if ok:
+            for r in lines:
+                used[r["offer_key"]] = used.get(r["offer_key"], 0) + r["demand"]
+        return {"purchase_id": current, "status": "accepted" if ok else "rejected"}
+
+    for r in rows:
+        if r["purchase_id"] != current:
+            if current is not None:
+                yield settle()
+            current, lines = r["purchase_id"], []
+        lines.append(r)
+    if current is not None:
+        yield settle()
+
+
+def _finish_sequentially(state: DataFrame, demand: DataFrame) -> DataFrame:
+    """Settle all undecided orders in one ordered pass (the caller checks the size bound).
+
+    Demand of earlier accepted orders comes from a per-offer running sum;
+    the pass adds what the orders it accepts use up.
+    """
+    d = demand.join(state, "purchase_id")
+    earlier = Window.partitionBy("offer_key").orderBy("purchase_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    accepted_before = F.coalesce(
+        F.sum(F.when(F.col("status") == "accepted", F.col("demand"))).over(earlier),
+        F.lit(0).cast("bigint"))
+    rows = (d.withColumn("accepted_before", accepted_before)
+            .filter(F.col("status") == "undecided")
+            .select(F.lit(0).alias("_all"), "purchase_id", "offer_key", "demand", "stock",
+                    "accepted_before"))
+    settled = fold_sorted(rows, ["_all"], ["purchase_id", "offer_key"], _finish_step, _FINISH,
+                          num_partitions=1)
+    return (state.join(settled.withColumnRenamed("status", "_s"), "purchase_id", "left")
+            .select("purchase_id", F.coalesce("_s", "status").alias("status")))
+
+
+def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str,
+                   finish_rows: int = SEQUENTIAL_FINISH_ROWS) -> DataFrame:
+    """Accepted or rejected for every candidate order, as if confirmed one by one in id order.
+
+    Rounds run while the undecided orders' demand exceeds ``finish_rows``
+    rows; the rest is settled in one ordered pass.
+    """
     spark = candidates.sparkSession
     state = candidates.select("purchase_id", F.lit("undecided").alias("status"))
     path = f"{run_dir}/round_0"
@@ -142,12 +205,18 @@ def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str) -> Da
     demand.write.parquet(stored_demand)
     demand = spark.read.parquet(stored_demand)
     rounds = 0
-    while state.filter(F.col("status") == "undecided").limit(1).count() > 0:
+    while True:
+        undecided = demand.join(state.filter(F.col("status") == "undecided"), "purchase_id", "left_semi")
+        left = undecided.count()
+        if left == 0:
+            return state
         rounds += 1
         path = f"{run_dir}/round_{rounds}"
+        if left <= finish_rows:
+            _finish_sequentially(state, demand).write.parquet(path)
+            return spark.read.parquet(path)
         _settle_round(state, demand).write.parquet(path)
         state = spark.read.parquet(path)
-    return state
 
 
 def confirm_orders(requests: DataFrame, lines: DataFrame, offers: DataFrame,
