@@ -7,10 +7,12 @@ a failed load leaves no partial table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.session import checkpoint_root
+from tradewind.session import new_run_dir
 from tradewind.sources.tables import MARKETPLACE_TABLES, SCHEMAS, read_table
 
 DATABASE = "tradewind_snapshot"
@@ -21,9 +23,13 @@ def _ddl(name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
-    """Create the database under the shared folder when it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
-              f"LOCATION '{checkpoint_root(spark)}/warehouse/{database}'")
+    """Create the database in a fresh folder under the shared folder when it does not exist.
+
+    An existing database (from a persistent catalog) keeps its location.
+    """
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+                  f"LOCATION '{new_run_dir(spark, 'warehouse')}/{database}'")
 
 
 def load_table(spark: SparkSession, name: str, rows: DataFrame, database: str = DATABASE,
@@ -34,10 +40,13 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame, database: str =
     when the load has finished.
     """
     ensure_database(spark, database)
-    live, staging = f"{database}.{name}", f"{database}.{name}__loading"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    live, staging = f"{database}.{name}", f"{database}.{name}__loading_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {staging} ({_ddl(name)}) USING parquet")
-    rows.select(*SCHEMAS[name].fieldNames()).write.insertInto(staging)
+    try:
+        rows.select(*SCHEMAS[name].fieldNames()).write.insertInto(staging)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")  # only the staging table this call made
+        raise
     if reset or spark.catalog.tableExists(live):
         spark.sql(f"DROP TABLE IF EXISTS {live}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
