@@ -402,3 +402,31 @@ SELECT k.account_id, k.email,
        CASE WHEN k.account_id = f.first_id THEN true END AS is_active
 FROM k LEFT JOIN f ON f.email = k.email AND k.kind = 'valid'
 """
+
+
+# ---------------------------------------------------------- basket removals
+
+def remove_from_baskets(purchases: DataFrame, lines: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+    """Remove basket lines on request, only from the requester's own open basket.
+
+    ``requests``: request_id, account_id, line_id.  Outcomes: ``removed``,
+    ``not_found`` (no such line), ``not_open`` (the line's purchase is not a
+    basket), ``not_owner``.  A line asked for twice is removed once; the
+    later request finds it already removed (``not_found``).
+    """
+    owners = purchases.select("purchase_id", F.col("account_id").alias("_owner"), F.col("status").alias("_status"))
+    line_owner = lines.select("line_id", "purchase_id").join(owners, "purchase_id", "left")
+    judged = requests.join(line_owner, "line_id", "left")
+    valid = ((F.col("_status") == "basket") & (F.col("_owner") == F.col("account_id")))
+    first = (judged.filter(F.coalesce(valid, F.lit(False))).groupBy("line_id")
+             .agg(F.min("request_id").alias("_first")))
+    judged = judged.join(first, "line_id", "left")
+    outcome = (F.when(F.col("purchase_id").isNull(), "not_found")
+               .when(F.col("_status") != "basket", "not_open")
+               .when(F.coalesce(F.col("_owner") != F.col("account_id"), F.lit(True)), "not_owner")
+               .when(F.col("request_id") != F.col("_first"), "not_found")
+               .otherwise("removed"))
+    judged = judged.withColumn("outcome", outcome)
+    removed = judged.filter(F.col("outcome") == "removed").select("line_id")
+    return {"outcomes": judged.select("request_id", "account_id", "line_id", "outcome"),
+            "lines": lines.join(removed, "line_id", "left_anti")}
