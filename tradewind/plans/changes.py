@@ -18,6 +18,8 @@ sequential answer; in practice most orders settle in the first rounds.
 Once the undecided orders' demand fits a fixed row bound, one ordered pass
 settles the rest exactly (the rounds' per-job overhead is then wasted).
 Each round's state is written to the run folder, which keeps lineage short.
+Demand already claimed on an offer is a running sum per offer; it is summed
+over range slices, so an offer wanted by most orders is never one task.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from tradewind.functions.checks import is_blank, trim_ws
+from tradewind.operators.prefix import with_prior_sums
 from tradewind.operators.pricing import first_offer, price_lines
 from tradewind.operators.sequential import fold_sorted
 from tradewind.session import new_run_dir
@@ -119,15 +121,12 @@ def _demand(lines: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _settle_round(state: DataFrame, demand: DataFrame) -> DataFrame:
     """One allocation round over (purchase_id, status) with status in accepted/rejected/undecided."""
-    d = demand.join(state, "purchase_id")
-    earlier = Window.partitionBy("offer_key").orderBy("purchase_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast("bigint")
-    accepted_before = F.coalesce(F.sum(F.when(F.col("status") == "accepted", F.col("demand"))).over(earlier), zero)
-    possible_before = F.coalesce(F.sum(F.when(F.col("status") != "rejected", F.col("demand"))).over(earlier), zero)
+    d = with_prior_sums(demand.join(state, "purchase_id"), "offer_key", ["purchase_id"], {
+        "accepted_before": F.when(F.col("status") == "accepted", F.col("demand")),
+        "possible_before": F.when(F.col("status") != "rejected", F.col("demand"))})
     per_offer = d.select("purchase_id", "status",
-                         (possible_before + F.col("demand") <= F.col("stock")).alias("fits_surely"),
-                         (accepted_before + F.col("demand") > F.col("stock")).alias("fails_surely"))
+                         (F.col("possible_before") + F.col("demand") <= F.col("stock")).alias("fits_surely"),
+                         (F.col("accepted_before") + F.col("demand") > F.col("stock")).alias("fails_surely"))
     verdict = (per_offer.filter(F.col("status") == "undecided").groupBy("purchase_id")
                .agg(F.bool_and("fits_surely").alias("ok"), F.bool_or("fails_surely").alias("bad")))
     return (state.join(verdict, "purchase_id", "left")
@@ -167,20 +166,20 @@ def _finish_step(rows: Iterator[dict]) -> Iterator[dict]:
         yield settle()
 
 
-def _finish_sequentially(state: DataFrame, demand: DataFrame) -> DataFrame:
+def _finish_sequentially(state: DataFrame, demand: DataFrame, any_decided: bool = True) -> DataFrame:
     """Settle all undecided orders in one ordered pass (the caller checks the size bound).
 
-    Demand of earlier accepted orders comes from a per-offer running sum;
-    the pass adds what the orders it accepts use up.
+    Demand of earlier accepted orders comes from a per-offer running sum
+    (zero when no order is decided yet); the pass adds what the orders it
+    accepts use up.
     """
     d = demand.join(state, "purchase_id")
-    earlier = Window.partitionBy("offer_key").orderBy("purchase_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    accepted_before = F.coalesce(
-        F.sum(F.when(F.col("status") == "accepted", F.col("demand"))).over(earlier),
-        F.lit(0).cast("bigint"))
-    rows = (d.withColumn("accepted_before", accepted_before)
-            .filter(F.col("status") == "undecided")
+    if any_decided:
+        d = with_prior_sums(d, "offer_key", ["purchase_id"],
+                            {"accepted_before": F.when(F.col("status") == "accepted", F.col("demand"))})
+    else:
+        d = d.withColumn("accepted_before", F.lit(0).cast("bigint"))
+    rows = (d.filter(F.col("status") == "undecided")
             .select(F.lit(0).alias("_all"), "purchase_id", "offer_key", "demand", "stock",
                     "accepted_before"))
     settled = fold_sorted(rows, ["_all"], ["purchase_id", "offer_key"], _finish_step, _FINISH,
@@ -213,7 +212,7 @@ def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str,
         rounds += 1
         path = f"{run_dir}/round_{rounds}"
         if left <= finish_rows:
-            _finish_sequentially(state, demand).write.parquet(path)
+            _finish_sequentially(state, demand, any_decided=rounds > 1).write.parquet(path)
             return spark.read.parquet(path)
         _settle_round(state, demand).write.parquet(path)
         state = spark.read.parquet(path)
@@ -279,12 +278,13 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     outcomes = run_confirmation(spark, root)["outcomes"]
     confirmed = outcomes.filter(F.col("outcome") == "confirmed").select("purchase_id")
     lines = price_lines(t.purchase_lines.join(confirmed, "purchase_id", "left_semi"), t.offers)
-    earlier = Window.partitionBy("offer_id").orderBy("purchase_id", "line_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = F.col("offer_stock") - F.coalesce(F.sum("quantity").over(earlier), F.lit(0).cast("bigint"))
+    # Lines without an offer are keyed alone; their stock is unknown (null) either way.
+    keyed = lines.withColumn("_offer_key", F.coalesce(F.col("offer_id"), -F.col("line_id")))
+    used = with_prior_sums(keyed, "_offer_key", ["purchase_id", "line_id"],
+                           {"_used_before": F.col("quantity")})
     totals = lines.groupBy("purchase_id").agg(F.sum("line_total").alias("order_total"),
                                               F.count(F.lit(1)).alias("order_lines"))
-    return (lines.withColumn("stock_before", before)
+    return (used.withColumn("stock_before", F.col("offer_stock") - F.col("_used_before"))
             .join(totals, "purchase_id")
             .select("line_id", "purchase_id", "offer_id", "quantity", "stock_before",
                     (F.col("stock_before") - F.col("quantity")).alias("stock_after"),

@@ -1,7 +1,8 @@
 """Supplier price lists landed as YAML text: parse each file into one typed row.
 
-Spark has no YAML reader, so each body is parsed by ``yaml.safe_load`` inside
-an Arrow-batched ``mapInArrow`` stage: the files stay partitioned across
+Spark has no YAML reader, so each body is parsed by PyYAML's safe loader (its
+libyaml-backed form when installed, several times faster) inside an
+Arrow-batched ``mapInArrow`` stage: the files stay partitioned across
 executors and each is parsed exactly once.  The output has a declared
 schema: the verdict (``accepted``/``error``), the shop header and the
 categories and goods as arrays of structs, ready to ``explode``.
@@ -56,6 +57,10 @@ PARSED = T.StructType([
 ])
 
 
+# The libyaml-backed safe loader when PyYAML was built with it; the same documents load alike.
+_SAFE_LOADER = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+
+
 def _is_int(value) -> bool:
     return isinstance(value, int) and not isinstance(value, bool)
 
@@ -69,7 +74,7 @@ def parse_price_list(body: str | None) -> dict:
     out = {"accepted": False, "error": None, "shop": None, "url": None, "goods_count": None,
            "categories": None, "goods": None}
     try:
-        doc = yaml.safe_load(body) if body is not None else None
+        doc = yaml.load(body, Loader=_SAFE_LOADER) if body is not None else None
     except yaml.YAMLError:
         out["error"] = "bad_yaml"
         return out
