@@ -128,7 +128,8 @@ def slice_with_total(rows: DataFrame, skip: int = 0, limit: int = 100) -> DataFr
     if not 1 <= limit <= 1000:
         raise ValueError("limit must be within 1..1000")
     page = (rows.orderBy(*_newest_first()).offset(skip).limit(limit)
-            .withColumn("position", F.row_number().over(Window.orderBy(*_newest_first())) + skip)
+            .withColumn("position",
+                        (F.row_number().over(Window.orderBy(*_newest_first())) + skip).cast("bigint"))
             .withColumn("_k", F.lit(1)))
     total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
     return total.join(page, "_k", "left").drop("_k")
@@ -157,7 +158,8 @@ def paginate(rows: DataFrame, page: int = 1, per_page: int = 20) -> DataFrame:
         per_page = 20
     skip = (page - 1) * per_page
     sliced = (rows.orderBy(*_newest_first()).offset(skip).limit(per_page)
-              .withColumn("position", F.row_number().over(Window.orderBy(*_newest_first())) + skip)
+              .withColumn("position",
+                        (F.row_number().over(Window.orderBy(*_newest_first())) + skip).cast("bigint"))
               .withColumn("_k", F.lit(1)))
     total = (rows.agg(F.count(F.lit(1)).alias("total"))
              .withColumn("pages", F.ceil(F.col("total") / F.lit(per_page)).cast("bigint"))
