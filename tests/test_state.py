@@ -19,10 +19,13 @@ def _distinct(root, name, key):
 
 
 def _audit_model(root):
+    return _limiter_model(_distinct(root, "request_log", "request_id"))
+
+
+def _limiter_model(requests):
     """Replay all requests in time order, one limiter state per key."""
     out, windows = {}, defaultdict(deque)
-    for r in sorted(_distinct(root, "request_log", "request_id"),
-                    key=lambda r: (r["ts"], r["request_id"])):
+    for r in sorted(requests, key=lambda r: (r["ts"], r["request_id"])):
         s = r["scope"]
         key = {"signup": r["email"] if r["email"] is not None else r["ip"],
                "anon": r["ip"]}.get(s, r["account_id"])
@@ -65,6 +68,44 @@ def test_throttled_requests_do_not_count(spark):
     assert got[99] is True
 
 
+def test_bursts_across_period_buckets_match_sequential_model(spark):
+    import datetime as dt
+    import random
+    base = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rnd = random.Random(7)
+    rows, rid = [], 0
+
+    def add(seconds, scope, account=None, ip=None, email=None):
+        nonlocal rid
+        rid += 1
+        rows.append((rid, base + dt.timedelta(seconds=seconds), scope, account, ip, email))
+
+    # Requests made up for the test.  Account 1 bursts around minute boundaries, so busy
+    # minutes chain into runs; account 2 stays under its limit; one sign-up email bursts
+    # twice within two hours; one address sends anonymous bursts across a day boundary.
+    for minute in (0, 1, 2, 10, 11, 30):
+        for _ in range(45):
+            add(minute * 60 + rnd.uniform(0, 59.9), "basket", account=1)
+    for k in range(200):
+        add(k * 37.0, "basket", account=2)
+    for start in (100, 4000):
+        for k in range(9):
+            add(start + k * 60, "signup", ip="10.0.0.9", email="burst@x.test")
+    day = 86_400
+    for k in range(130):
+        add(day - 3_000 + k * 45, "anon", ip="10.0.0.7")
+    for k in range(40):
+        add(k * 100, "user", account=5)
+        add(k * 100 + 1, "partner", account=5)
+    df = spark.createDataFrame(rows, "request_id bigint, ts timestamp, scope string, "
+                                     "account_id bigint, ip string, email string")
+    got = {r.request_id: r.allowed for r in state.audit_requests(df).collect()}
+    want = _limiter_model([dict(zip(["request_id", "ts", "scope", "account_id", "ip", "email"], r))
+                           for r in rows])
+    assert got == want
+    assert sum(not v for v in want.values()) > 20  # the bursts do get throttled
+
+
 def _cart_model(root):
     carts = defaultdict(dict)
     for e in sorted(_distinct(root, "cart_events", "event_id"), key=lambda e: (e["ts"], e["event_id"])):

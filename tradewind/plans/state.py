@@ -3,6 +3,15 @@
 Both logs may deliver a row twice; copies are dropped by their id first.
 The per-key rules are folded in event order with ``fold_sorted`` (secondary
 sort plus one streaming pass), keeping only a small state per key.
+
+The rate limiter only folds what needs folding.  Time is cut into buckets
+of one period per limit key; a request's window lies within its own bucket
+and the one before, so when those two hold no more requests than the limit
+the request is allowed whatever came before.  Only runs of consecutive
+buckets above that bound are folded, each on its own and starting from the
+bucket before the run, whose requests are then all known to be allowed.  A
+busy caller that stays under its limit is never folded, and one that bursts
+now and then is folded burst by burst in parallel.
 """
 
 from __future__ import annotations
@@ -13,8 +22,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tradewind.operators.sequential import fold_sorted
+from tradewind.session import new_run_dir
 from tradewind.sources.tables import Tables
 
 _MINUTE, _HOUR, _DAY = 60_000_000, 3_600_000_000, 86_400_000_000  # microseconds
@@ -46,22 +57,64 @@ def limit_params(scope: Column) -> tuple[Column, Column]:
 
 
 _AUDIT = T.StructType([T.StructField("request_id", T.LongType()),
+                       T.StructField("scope", T.StringType()),
+                       T.StructField("limit_key", T.StringType()),
                        T.StructField("allowed", T.BooleanType())])
 
 
 def _allow_step(rows: Iterator[dict]) -> Iterator[dict]:
-    """Sliding-window limiter over rows sorted by (limit_key, ts, request_id)."""
+    """Sliding-window limiter over rows sorted by (limit_key, run, ts, request_id).
+
+    Each (limit_key, run) starts empty.  Context rows come before the run,
+    are known to be allowed and only fill the window; no label is emitted
+    for them.
+    """
     current, allowed = None, deque()
     for r in rows:
-        if r["limit_key"] != current:
-            current, allowed = r["limit_key"], deque()
+        if (r["limit_key"], r["run"]) != current:
+            current, allowed = (r["limit_key"], r["run"]), deque()
         t = r["t"]
         while allowed and allowed[0] <= t - r["period"]:
             allowed.popleft()
+        if r["context"]:
+            allowed.append(t)
+            continue
         ok = len(allowed) < r["limit"]
         if ok:
             allowed.append(t)
-        yield {"request_id": r["request_id"], "allowed": ok}
+        yield {"request_id": r["request_id"], "scope": r["scope"], "limit_key": r["limit_key"],
+               "allowed": ok}
+
+
+def busy_runs(limited: DataFrame) -> DataFrame:
+    """Buckets whose requests must be folded, each with the run it belongs to.
+
+    ``limited`` has limit_key, limit and bucket (time in whole periods).
+    Returns limit_key, bucket, run (the first bucket of the run) and
+    context: true for the bucket just before a run, whose requests are all
+    allowed and seed the run's window.  A bucket is busy when it and the
+    bucket before hold more requests together than the limit.  The windows
+    run over one row per (key, bucket), never over the requests.
+    """
+    counts = limited.groupBy("limit_key", "bucket").agg(F.count(F.lit(1)).alias("_n"),
+                                                         F.max("limit").alias("_limit"))
+    by_bucket = Window.partitionBy("limit_key").orderBy("bucket")
+    adjacent = F.lag("bucket").over(by_bucket) == F.col("bucket") - 1
+    n_before = F.when(adjacent, F.lag("_n").over(by_bucket)).otherwise(F.lit(0))
+    flagged = counts.select("limit_key", "bucket", adjacent.alias("_adjacent"),
+                            (F.col("_n") + n_before > F.col("_limit")).alias("_busy"))
+    after_busy = F.coalesce(F.col("_adjacent") & F.lag("_busy").over(by_bucket), F.lit(False))
+    starts = flagged.select("limit_key", "bucket", "_busy",
+                            (F.col("_busy") & ~after_busy).alias("_start"))
+    so_far = by_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    runs = (starts.select("limit_key", "bucket", "_busy",
+                          F.max(F.when(F.col("_start"), F.col("bucket"))).over(so_far).alias("run"))
+            .filter(F.col("_busy"))
+            .select("limit_key", "bucket", "run", F.lit(False).alias("context")))
+    seeds = (starts.filter(F.col("_start"))
+             .select("limit_key", (F.col("bucket") - 1).alias("bucket"), F.col("bucket").alias("run"),
+                     F.lit(True).alias("context")))
+    return runs.unionByName(seeds)
 
 
 def audit_requests(requests: DataFrame) -> DataFrame:
@@ -70,19 +123,28 @@ def audit_requests(requests: DataFrame) -> DataFrame:
     ``requests`` needs request_id, ts, scope, account_id, ip, email and
     must hold one row per request_id.  Requests with a null key are allowed.
     """
+    spark = requests.sparkSession
     limit, period = limit_params(F.col("scope"))
-    keyed = requests.select("request_id", "scope",
-                            limit_key(F.col("scope"), F.col("account_id"), F.col("ip"),
-                                      F.col("email")).alias("limit_key"),
-                            F.unix_micros("ts").alias("t"), limit.alias("limit"),
-                            period.alias("period"))
+    # The keyed requests are read by every branch below, so they are written once.
+    path = new_run_dir(spark, "rate_limit_audit")
+    (requests.select("request_id", "scope",
+                     limit_key(F.col("scope"), F.col("account_id"), F.col("ip"),
+                               F.col("email")).alias("limit_key"),
+                     F.unix_micros("ts").alias("t"), limit.alias("limit"), period.alias("period"))
+     .withColumn("bucket", F.expr("(t - pmod(t, period)) div period"))
+     .write.parquet(path))
+    keyed = spark.read.parquet(path)
     limited = keyed.filter(F.col("limit_key").isNotNull())
-    decided = fold_sorted(limited.select("limit_key", "t", "request_id", "limit", "period"),
-                          ["limit_key"], ["t", "request_id"], _allow_step, _AUDIT)
-    return (keyed.select("request_id", "scope", "limit_key")
-            .join(decided, "request_id", "left")
-            .select("request_id", "scope", "limit_key",
-                    F.coalesce("allowed", F.lit(True)).alias("allowed")))
+    marked = limited.join(busy_runs(limited), ["limit_key", "bucket"], "left")
+    labels = ["request_id", "scope", "limit_key"]
+    surely = (marked.filter(F.col("run").isNull() | F.col("context"))
+              .select(*labels, F.lit(True).alias("allowed")))
+    folded = fold_sorted(marked.filter(F.col("run").isNotNull())
+                         .select("limit_key", "run", "t", "request_id", "scope", "limit", "period",
+                                 "context"),
+                         ["limit_key", "run"], ["t", "request_id"], _allow_step, _AUDIT)
+    no_key = keyed.filter(F.col("limit_key").isNull()).select(*labels, F.lit(True).alias("allowed"))
+    return surely.unionByName(folded).unionByName(no_key)
 
 
 def rate_limit_audit(spark: SparkSession, root: str) -> DataFrame:
