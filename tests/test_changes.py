@@ -97,3 +97,41 @@ def test_rounds_and_ordered_pass_agree(spark, data_root, finish_rows, monkeypatc
                         lambda c, d, r, finish_rows=finish_rows: original(c, d, r, finish_rows))
     got = {r.purchase_id: r.outcome for r in changes.order_confirmation(spark, root).collect()}
     assert got == _confirm_one_by_one(root)
+
+
+def _allocate_one_by_one(demand_rows):
+    """Accept orders in id order while every offer they touch still has the stock."""
+    by_order, stock, used, out = defaultdict(list), {}, defaultdict(int), {}
+    for pid, key, need, have in demand_rows:
+        by_order[pid].append((key, need))
+        stock[key] = have
+    for pid in sorted(by_order):
+        ok = all(used[k] + n <= stock[k] for k, n in by_order[pid])
+        if ok:
+            for k, n in by_order[pid]:
+                used[k] += n
+        out[pid] = "accepted" if ok else "rejected"
+    return out
+
+
+@pytest.mark.parametrize("finish_rows", [0, 40, 10_000_000])
+def test_allocation_with_one_hot_offer(spark, finish_rows):
+    import random
+    from tradewind.session import new_run_dir
+    rnd = random.Random(3)
+    rows = []
+    for pid in range(1, 301):
+        if pid % 13:
+            rows.append((pid, 1, rnd.randint(1, 5), 500))      # the hot offer: most orders want it
+        if pid % 4 == 0:
+            rows.append((pid, 2, rnd.randint(1, 3), 40))       # a second, scarcer offer
+        if pid % 13 == 0 or pid % 7 == 0:
+            rows.append((pid, 1000 + pid, rnd.randint(0, 2), 1))  # an offer of its own
+    rows.append((301, 1, 10_000, 500))                         # asks for more than all stock
+    demand = spark.createDataFrame(rows, "purchase_id bigint, offer_key bigint, demand bigint, stock bigint")
+    candidates = demand.select("purchase_id").distinct()
+    settled = changes.allocate_stock(candidates, demand, new_run_dir(spark, "allocation_test"), finish_rows)
+    got = {r.purchase_id: r.status for r in settled.collect()}
+    want = _allocate_one_by_one(rows)
+    assert got == want
+    assert 0 < sum(v == "rejected" for v in want.values()) < len(want) - 50
