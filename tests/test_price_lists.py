@@ -115,3 +115,16 @@ def test_import_matches_sequential_apply(spark, data_root, tables):
 def test_parameters_match_sql(spark, data_root, tables):
     root = os.path.join(data_root, tables)
     assert_same(pl.offer_parameters_explode(spark, root), pl.OFFER_PARAMETERS_EXPLODE_SQL, root)
+
+
+def test_import_publishes_a_complete_version(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    report = pl.price_list_import(spark, root)
+    version = os.path.dirname(os.path.dirname(report.inputFiles()[0].replace("file://", "")))
+    assert sorted(os.listdir(version)) == ["_PUBLISHED", "categories", "offer_parameters", "offers",
+                                           "products", "report", "shops"]
+    offers = spark.read.parquet(os.path.join(version, "offers"))
+    params = spark.read.parquet(os.path.join(version, "offer_parameters"))
+    expected = pl.explode_parameters(offers)
+    assert params.count() == expected.count() > 0
+    assert params.exceptAll(expected).count() == 0

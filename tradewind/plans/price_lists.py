@@ -17,6 +17,8 @@ on the same files publishes the same snapshots.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,15 +247,22 @@ def import_price_lists(shops: DataFrame, categories: DataFrame, products: DataFr
             "products": all_products, "offers": all_offers}
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], job: str) -> str:
+def publish(spark: SparkSession, tables: dict[str, DataFrame], job: str,
+            derived: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] | None = None) -> str:
     """Write every table under one new version folder; readers use only completed versions.
 
-    The folder is marked complete (``_PUBLISHED``) only after all tables
-    are written, so a failed run leaves no half-published catalog.
+    ``derived`` tables are computed from the tables as written, so their
+    inputs are read back instead of computed a second time.  The folder is
+    marked complete (``_PUBLISHED``) only after all tables are written, so a
+    failed run leaves no half-published catalog.
     """
     out = new_run_dir(spark, job)
+    stored = {}
     for name, df in tables.items():
         df.write.parquet(f"{out}/{name}")
+        stored[name] = spark.read.parquet(f"{out}/{name}")
+    for name, make in (derived or {}).items():
+        make(stored).write.parquet(f"{out}/{name}")
     spark.createDataFrame([(out,)], "version string").write.json(f"{out}/_PUBLISHED")
     return out
 
@@ -267,6 +276,6 @@ def price_list_import(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     result = import_price_lists(t.shops, t.categories, t.products, t.offers,
                                 accepted_feeds(spark, root))
-    result["offer_parameters"] = explode_parameters(result["offers"])
-    out = publish(spark, result, "price_list_import")
+    out = publish(spark, result, "price_list_import",
+                  derived={"offer_parameters": lambda stored: explode_parameters(stored["offers"])})
     return spark.read.parquet(f"{out}/report")
