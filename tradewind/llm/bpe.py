@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 # White space of the Unicode standard; Python's own class has four control characters more.
 _S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
-_TOUCHING = re.compile(r" \s|\s ")
+# A space beside other white space: some token may cross it.
+_TOUCHING = [pair for c in map(chr, range(0x3001)) if c.isspace() for pair in (" " + c, c + " ")]
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _NEVER = 1 << 62
 LONG_WORD = 128  # bytes; longer words keep their ranks in a heap
@@ -164,12 +165,11 @@ class ByteBpe:
     def _learn(self, pieces: set[str]) -> None:
         """Make sure that the packed ids of ``pieces`` are known."""
         new = list(pieces - self.pieces.keys())
-        if len(self.pieces) + len(new) > KNOWN:
-            self.pieces.clear()
-            new = list(pieces)
-        if len(self.words) > KNOWN:
-            self.words = dict(self.added)
+        if len(self.pieces) + len(new) > KNOWN:  # keep those still in use
+            self.pieces = {piece: self.pieces[piece] for piece in pieces & self.pieces.keys()}
         words = list(map(self._words_of, new))
+        if len(self.words) > KNOWN:
+            self.words = self.added | {word: self.words[word] for word in self.words.keys() & set(chain.from_iterable(words))}
         self._learn_words(set(chain.from_iterable(words)) - self.words.keys())
         known = self.words.__getitem__
         self.pieces.update((piece, b"".join(map(known, each))) for piece, each in zip(new, words))
@@ -178,7 +178,7 @@ class ByteBpe:
         """The text cut where no token crosses: at added tokens and at single spaces between other characters."""
         for part in self.special.split(text) if self.special else (text,):
             for stretch in (part,) if part in self.added else stretches(part):
-                pieces = _SINGLE_SPACE.split(stretch) if _TOUCHING.search(stretch) else stretch.split(" ")
+                pieces = _SINGLE_SPACE.split(stretch) if any(map(stretch.__contains__, _TOUCHING)) else stretch.split(" ")
                 pieces[0] = " " + pieces[0]
                 yield pieces
 
