@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 ROWS = 1 << 14  # of the table of word vectors
 WIDTH = 32
 WINDOW = 2  # words on each side that count as beside a word
-_SIGNS = np.array([1.0, -1.0])
+_AT_ONCE = 1_000_000  # words whose neighbours are summed together
 
 
 class WordRows(dict):
@@ -54,24 +55,40 @@ def _rows_of(text: str | None, known: WordRows) -> np.ndarray:
 
 
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Where each row's fixed vector is not zero, and the signs there (two places per row)."""
+    """Where each row's fixed vector is not zero, and the signs there (two places per row).
+
+    One more row, all zero, stands for the gap between two texts.
+    """
     random = np.random.default_rng(0)
-    return random.integers(0, WIDTH, (ROWS, 2)), random.integers(0, 2, (ROWS, 2))
+    places, signs = random.integers(0, WIDTH, (ROWS + 1, 2)), random.choice([-1.0, 1.0], (ROWS + 1, 2))
+    signs[ROWS] = 0
+    return places, signs
+
+
+def _neighbour_sums(rows: np.ndarray, places: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """For each row, flattened, the sum of the fixed vectors beside its words."""
+    total = np.zeros((ROWS + 1) * WIDTH)
+    for away in range(1, WINDOW + 1):
+        for word, beside in ((rows[away:], rows[:-away]), (rows[:-away], rows[away:])):
+            for k in range(places.shape[1]):
+                total += np.bincount(word * WIDTH + places[beside, k], signs[beside, k], len(total))
+    return total
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """The ROWS x WIDTH table of word vectors, each of length 1, from all rows of ``docs``."""
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (places, signs) = WordRows(), index_vectors()
-        total = np.zeros(ROWS * WIDTH)
-        for batch in batches:
-            for text in batch.column("text"):
-                rows = _rows_of(text.as_py(), known)
-                for away in range(1, WINDOW + 1):
-                    for word, beside in ((rows[away:], rows[:-away]), (rows[:-away], rows[away:])):
-                        for k in range(places.shape[1]):
-                            np.add.at(total, word * WIDTH + places[beside, k], _SIGNS[signs[beside, k]])
-        table = total.reshape(ROWS, WIDTH).astype(np.int64)
+        known, index, gap = WordRows(), index_vectors(), np.full(WINDOW, ROWS)
+        total, held, waiting = np.zeros((ROWS + 1) * WIDTH), [], 0
+        for text in chain.from_iterable(batch.column("text") for batch in batches):
+            held += [_rows_of(text.as_py(), known), gap]
+            waiting += len(held[-2])
+            if waiting > _AT_ONCE:
+                total += _neighbour_sums(np.concatenate(held), *index)
+                held, waiting = [], 0
+        if held:
+            total += _neighbour_sums(np.concatenate(held), *index)
+        table = total.reshape(-1, WIDTH)[:ROWS].astype(np.int64)
         used = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_pydict({"row": pa.array(used, pa.int32())} | {
             f"v{i}": pa.array(table[used, i]) for i in range(WIDTH)})

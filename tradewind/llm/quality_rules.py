@@ -131,12 +131,12 @@ def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, longest: int = 4
                 precision: float = 0.9) -> list[Rule]:
     """Rules that tell bad texts, in the order in which they were learned.
 
-    Every third row prunes and the others grow.  Learning ends when a rule is
+    A random third of the rows prunes and the others grow.  Learning ends when a rule is
     right for less than ``precision`` of the pruning rows it covers.
     """
     rules: list[Rule] = []
     left = np.ones(len(bad), dtype=bool)
-    pruning = np.arange(len(bad)) % 3 == 0
+    pruning = np.random.default_rng(0).permutation(len(bad)) % 3 == 0
     while len(rules) < most and (left & ~pruning & bad).any():
         rule = _grow(values, bad, left & ~pruning, longest)
 

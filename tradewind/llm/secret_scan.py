@@ -146,15 +146,18 @@ def secret_spans(text: Column, scans: tuple[Scan, ...] = SCANS) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
-def redacted(text: Column, scans: tuple[Scan, ...] = SCANS, instead: str = REDACTED) -> Column:
-    """The text with every secret replaced, one scan after another; null stays null."""
-    for scan in scans:
-        kept = F.transform(_pieces(text, scan), lambda p: F.concat(
-            p["gap"], F.when(p["part"].isNull(), F.coalesce(p["match"], F.lit(""))).otherwise(F.concat(
-                F.substring(p["match"], F.lit(1), p["part"]["from"]), F.lit(instead),
-                F.substring(p["match"], p["part"]["to"] + 1, F.length(p["match"]))))))
-        text = F.when(text.rlike(scan.hint), F.array_join(kept, "")).otherwise(text)
-    return text
+def redacted(text: Column, spans: Column, instead: str = REDACTED) -> Column:
+    """``text`` with each of ``spans``, as secret_spans gives them, replaced; spans that overlap become one mark."""
+    def step(state: Column, span: Column) -> Column:
+        apart = span["start"] >= state["at"]
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(apart, F.concat(state["kept"], before, F.lit(instead)))
+                        .otherwise(state["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+    return F.aggregate(spans, start, step, lambda s: F.concat(
+        s["kept"], F.substring(text, s["at"] + 1, F.length(text))))
 
 
 def _listed(spans: Column) -> Column:
@@ -176,9 +179,11 @@ def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in ``text`` replaced by a mark and n_chars, if there, counted anew."""
-    out = docs.withColumn("text", redacted(F.col("text")))
-    if "n_chars" in docs.columns:
-        changed = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        out = out.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    """``docs`` with the secrets in ``text`` replaced by a mark and n_chars, if there, counted anew.
+
+    Null texts stay null and keep their n_chars.
+    """
+    clean = docs.select(F.struct("*").alias("doc"), redacted(F.col("text"), secret_spans(F.col("text"))).alias("clean"))
+    length = F.coalesce(F.length("clean"), F.col("doc.n_chars")) if "n_chars" in docs.columns else None
+    new = {"text": F.col("clean"), "n_chars": length}
+    return clean.select([new.get(c, F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
