@@ -74,11 +74,11 @@ def test_learned_quality(spark):
     assert {r.doc_id for r in tested} == {r.doc_id for r in docs.filter(held_out(docs.doc_id) & (docs.doc_id < 400)).collect()}
     assert {r.score for r in quality_scores(docs, labels.limit(0)).collect()} == {0.5}
 
-    fresh = docs.filter("doc_id % 4 = 0 AND doc_id < 400")
-    assert fit_rules(docs, labels.filter("doc_id % 4 <> 0"))
-    kept = keep_good_documents(fresh, labels.filter("doc_id % 4 <> 0"))
+    seen = labels.filter("doc_id % 4 <> 0")
+    assert fit_rules(docs, seen)
+    kept = keep_good_documents(docs, seen)
     assert kept.columns == docs.columns
-    wrong = {r.doc_id for r in kept.collect()} ^ {i for i, q in truth.items() if q and i % 4 == 0}
+    wrong = {r.doc_id for r in kept.filter("doc_id % 4 = 0").collect()} ^ {i for i, q in truth.items() if q and i % 4 == 0}
     assert len(wrong) <= 3
 
 
