@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("categories", "accounts", "shops", "products", "offers", "contacts", "purchases",
           "purchase_lines", "landed_files", "request_log", "cart_events", "ads", "pages",
-          "documents")
+          "documents", "articles", "article_tags", "tags")
 
 
 def duck_rows(sql: str, root: str):

@@ -4,6 +4,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from tradewind.session import new_run_dir
 from tradewind.plans import changes
 from tests.compare import assert_same
 
@@ -88,17 +89,6 @@ def test_ledger_never_negative_and_consistent(spark, data_root, tables):
             assert b.stock_before == a.stock_after
 
 
-@pytest.mark.parametrize("finish_rows", [0, 50, 10_000_000])
-def test_rounds_and_ordered_pass_agree(spark, data_root, finish_rows, monkeypatch):
-    root = os.path.join(data_root, "sf0.01")
-    monkeypatch.setattr(changes, "SEQUENTIAL_FINISH_ROWS", finish_rows)
-    original = changes.allocate_stock
-    monkeypatch.setattr(changes, "allocate_stock",
-                        lambda c, d, r, finish_rows=finish_rows: original(c, d, r, finish_rows))
-    got = {r.purchase_id: r.outcome for r in changes.order_confirmation(spark, root).collect()}
-    assert got == _confirm_one_by_one(root)
-
-
 def _allocate_one_by_one(demand_rows):
     """Accept orders in id order while every offer they touch still has the stock."""
     by_order, stock, used, out = defaultdict(list), {}, defaultdict(int), {}
@@ -114,10 +104,21 @@ def _allocate_one_by_one(demand_rows):
     return out
 
 
-@pytest.mark.parametrize("finish_rows", [0, 40, 10_000_000])
-def test_allocation_with_one_hot_offer(spark, finish_rows):
+def _allocate(spark, rows):
+    demand = spark.createDataFrame(rows, "purchase_id bigint, offer_key bigint, demand bigint, stock bigint")
+    settled = changes.allocate_stock(demand.select("purchase_id").distinct(), demand,
+                                     new_run_dir(spark, "allocation_test"))
+    return {r.purchase_id: r.status for r in settled.collect()}
+
+
+def test_allocation_along_a_chain(spark):
+    # Every order shares one scarce offer with the order before it, so each outcome hangs on the last.
+    rows = [(i, key, 1, 1) for i in range(1, 16) for key in (i, i + 1)]
+    assert _allocate(spark, rows) == _allocate_one_by_one(rows)
+
+
+def test_allocation_with_one_hot_offer(spark):
     import random
-    from tradewind.session import new_run_dir
     rnd = random.Random(3)
     rows = []
     for pid in range(1, 301):
@@ -128,10 +129,7 @@ def test_allocation_with_one_hot_offer(spark, finish_rows):
         if pid % 13 == 0 or pid % 7 == 0:
             rows.append((pid, 1000 + pid, rnd.randint(0, 2), 1))  # an offer of its own
     rows.append((301, 1, 10_000, 500))                         # asks for more than all stock
-    demand = spark.createDataFrame(rows, "purchase_id bigint, offer_key bigint, demand bigint, stock bigint")
-    candidates = demand.select("purchase_id").distinct()
-    settled = changes.allocate_stock(candidates, demand, new_run_dir(spark, "allocation_test"), finish_rows)
-    got = {r.purchase_id: r.status for r in settled.collect()}
+    got = _allocate(spark, rows)
     want = _allocate_one_by_one(rows)
     assert got == want
     assert 0 < sum(v == "rejected" for v in want.values()) < len(want) - 50

@@ -24,15 +24,18 @@ def test_basket_removals(spark):
 
 
 def test_main_tag_audit_and_order(spark):
-    links = spark.createDataFrame(
-        [(1, "b", True, False), (1, "a", False, False), (1, "c", False, False),
-         (2, "x", False, False), (2, "y", True, True),
-         (3, "m", True, False), (3, "n", True, False)],
-        "article_id bigint, tag string, is_main boolean, deleted boolean")
-    got = {r.article_id: (r.links, r.main_links, r.verdict) for r in tags.audit_main_tag(links).collect()}
-    assert got == {1: (3, 1, "ok"), 2: (1, 0, "no_main"), 3: (2, 2, "several_main")}
-    ordered = {r.article_id: [t.tag for t in r.tags] for r in tags.article_tags(links).collect()}
-    assert ordered[1] == ["b", "a", "c"] and ordered[2] == ["x"]
+    names = "abcxymn"
+    links = [(1, "b", True, False), (1, "a", False, False), (1, "c", False, False), (2, "x", False, False),
+             (2, "y", True, True), (3, "m", True, False), (3, "n", True, False), (1, "?", False, False)]
+    links = spark.createDataFrame([(i, a, names.find(t), m, d) for i, (a, t, m, d) in enumerate(links)],
+                                  "link_id bigint, article_id bigint, tag_id bigint, is_main boolean, deleted boolean")
+    tag_rows = spark.createDataFrame(list(enumerate(names)), "tag_id bigint, name string")
+    articles = spark.createDataFrame([(i, f"t{i}") for i in range(1, 5)], "article_id bigint, title string")
+    articles = articles.withColumn("published_at", F.timestamp_seconds("article_id"))
+    got = {r.article_id: (r.links, r.main_links, r.verdict) for r in tags.audit_main_tag(articles, links).collect()}
+    assert got == {1: (4, 1, "ok"), 2: (1, 0, "no_main"), 3: (2, 2, "several_main"), 4: (0, 0, "no_main")}
+    ordered = [(r.article_id, [t.name for t in r.tags]) for r in tags.tag_lists(articles, links, tag_rows).collect()]
+    assert ordered == [(4, []), (3, ["m", "n"]), (2, ["x"]), (1, ["b", "a", "c"])]
 
 
 def test_contacts_csv_round_trip(spark):

@@ -128,3 +128,14 @@ def test_import_publishes_a_complete_version(spark, data_root):
     expected = pl.explode_parameters(offers)
     assert params.count() == expected.count() > 0
     assert params.exceptAll(expected).count() == 0
+
+
+def test_bad_values_cost_one_file(spark):
+    # Feeds made up for the test; only the last is sound.
+    good = "{id: 1, category: 2, name: n, price: 3, price_rrc: 4, quantity: 5}"
+    bodies = {"shop: 2024-02-30\nurl: u": ("2024-02-30", "u", None), "url: u": (None, "u", "no_shop"),
+              f"shop: s\ngoods: [{good.replace('id: 1', 'id: 99999999999999999999')}]": ("s", None, "bad_goods"),
+              "shop: 'a": (None, None, "bad_yaml"), f"shop: 007\ngoods: [{good}]": ("007", None, None)}
+    for body, want in bodies.items():
+        got = parse_price_list(body)
+        assert (got["shop"], got["url"], got["error"]) == want, body

@@ -7,11 +7,11 @@ from tests.compare import assert_same
 def test_load_matches_source_counts(spark, data_root):
     root = os.path.join(data_root, "odd")
     assert_same(tables.catalog_table_load(spark, root), tables.CATALOG_TABLE_LOAD_SQL, root)
-    # Loading again without reset replaces the table instead of appending to it.
+    # Loading again without reset keeps the rows that are there.
     again = {r.table_name: r.rows for r in
              tables.catalog_table_load(spark, root, reset=False).collect()}
     first = {r.table_name: r.rows for r in tables.catalog_table_load(spark, root).collect()}
-    assert again == first
+    assert again == {name: 2 * rows for name, rows in first.items()}
 
 
 def test_failed_load_leaves_live_table(spark, data_root):

@@ -18,17 +18,18 @@ STATUS_LABELS = {
     "canceled": "Отменен",
 }
 
-# Badge colors of the statuses; unknown statuses use the gray of 'basket'.
+# Badge colors by what a status means to the shop: silver asks for nothing yet, warm colors wait
+# for the shop, blue ones are on their way, green is done and red has stopped.
 STATUS_COLORS = {
-    "basket": "#95a5a6",
-    "new": "#3498db",
-    "confirmed": "#2ecc71",
-    "assembled": "#f39c12",
-    "sent": "#9b59b6",
-    "delivered": "#27ae60",
-    "canceled": "#e74c3c",
+    "basket": "silver",
+    "new": "orange",
+    "confirmed": "gold",
+    "assembled": "skyblue",
+    "sent": "blue",
+    "delivered": "green",
+    "canceled": "red",
 }
-DEFAULT_STATUS_COLOR = "#95a5a6"
+DEFAULT_STATUS_COLOR = "gray"
 
 
 def _lookup(mapping: dict[str, str], key: Column) -> Column:

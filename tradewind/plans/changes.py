@@ -15,9 +15,8 @@ In each round every undecided order is
 The earliest undecided order always satisfies one of the two, so every
 round settles at least one order and the rounds end with exactly the
 sequential answer; in practice most orders settle in the first rounds.
-Once the undecided orders' demand fits a fixed row bound, one ordered pass
-settles the rest exactly (the rounds' per-job overhead is then wasted).
-Each round's state is written to the run folder, which keeps lineage short.
+A round goes on with the undecided orders and the stock left for them, and
+is written to the run folder, which keeps lineage short.
 Demand already claimed on an offer is a running sum per offer; it is summed
 over range slices, so an offer wanted by most orders is never one task.
 """
@@ -119,103 +118,55 @@ def _demand(lines: DataFrame, offers: DataFrame) -> DataFrame:
                  F.coalesce(F.max("offer_stock"), F.lit(0).cast("bigint")).alias("stock")))
 
 
-def _settle_round(state: DataFrame, demand: DataFrame) -> DataFrame:
-    """One allocation round over (purchase_id, status) with status in accepted/rejected/undecided."""
-    d = with_prior_sums(demand.join(state, "purchase_id"), "offer_key", ["purchase_id"], {
-        "accepted_before": F.when(F.col("status") == "accepted", F.col("demand")),
-        "possible_before": F.when(F.col("status") != "rejected", F.col("demand"))})
-    per_offer = d.select("purchase_id", "status",
-                         (F.col("possible_before") + F.col("demand") <= F.col("stock")).alias("fits_surely"),
-                         (F.col("accepted_before") + F.col("demand") > F.col("stock")).alias("fails_surely"))
-    verdict = (per_offer.filter(F.col("status") == "undecided").groupBy("purchase_id")
-               .agg(F.bool_and("fits_surely").alias("ok"), F.bool_or("fails_surely").alias("bad")))
-    return (state.join(verdict, "purchase_id", "left")
-            .select("purchase_id",
-                    F.when(F.col("status") != "undecided", F.col("status"))
-                    .when(F.col("bad"), "rejected").when(F.col("ok"), "accepted")
-                    .otherwise("undecided").alias("status")))
-
-
-# Largest number of (order, offer) demand rows settled in one ordered pass.
-SEQUENTIAL_FINISH_ROWS = 2_000_000
-
-_FINISH = T.StructType([T.StructField("purchase_id", T.LongType()),
-                        T.StructField("status", T.StringType())])
-
-
-def _finish_step(rows: Iterator[dict]) -> Iterator[dict]:
-    """Settle undecided orders one by one; rows sorted by (purchase_id, offer_key)."""
-    used: dict[int, int] = {}
-    current, lines = None, []
-
-    def settle():
-        ok = all(r["accepted_before"] + used.get(r["offer_key"], 0) + r["demand"] <= r["stock"]
-                 for r in lines)
-        if ok:
-            for r in lines:
-                used[r["offer_key"]] = used.get(r["offer_key"], 0) + r["demand"]
-        return {"purchase_id": current, "status": "accepted" if ok else "rejected"}
-
-    for r in rows:
-        if r["purchase_id"] != current:
-            if current is not None:
-                yield settle()
-            current, lines = r["purchase_id"], []
-        lines.append(r)
-    if current is not None:
-        yield settle()
-
-
-def _finish_sequentially(state: DataFrame, demand: DataFrame, any_decided: bool = True) -> DataFrame:
-    """Settle all undecided orders in one ordered pass (the caller checks the size bound).
-
-    Demand of earlier accepted orders comes from a per-offer running sum
-    (zero when no order is decided yet); the pass adds what the orders it
-    accepts use up.
+def _decide(demand: DataFrame) -> DataFrame:
+    """(purchase_id, accepted) of the orders that can be settled now.
+
+    An order is accepted if its demand fits behind that of all earlier orders
+    still waiting, and rejected if it exceeds what is left for anyone.  The
+    first waiting order has nothing before it, so it is always settled.
     """
-    d = demand.join(state, "purchase_id")
-    if any_decided:
-        d = with_prior_sums(d, "offer_key", ["purchase_id"],
-                            {"accepted_before": F.when(F.col("status") == "accepted", F.col("demand"))})
-    else:
-        d = d.withColumn("accepted_before", F.lit(0).cast("bigint"))
-    rows = (d.filter(F.col("status") == "undecided")
-            .select(F.lit(0).alias("_all"), "purchase_id", "offer_key", "demand", "stock",
-                    "accepted_before"))
-    settled = fold_sorted(rows, ["_all"], ["purchase_id", "offer_key"], _finish_step, _FINISH,
-                          num_partitions=1)
-    return (state.join(settled.withColumnRenamed("status", "_s"), "purchase_id", "left")
-            .select("purchase_id", F.coalesce("_s", "status").alias("status")))
-
-
-def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str,
-                   finish_rows: int = SEQUENTIAL_FINISH_ROWS) -> DataFrame:
+    queued = with_prior_sums(demand, "offer_key", ["purchase_id"], {"before": F.col("demand")})
+    return (queued.groupBy("purchase_id")
+            .agg(F.bool_and(F.col("before") + F.col("demand") <= F.col("stock")).alias("accepted"),
+                 F.bool_or(F.col("demand") > F.col("stock")).alias("rejected"))
+            .filter("accepted OR rejected").select("purchase_id", "accepted"))
+
+
+def _still_waiting(demand: DataFrame, decided: DataFrame) -> DataFrame:
+    """Demand of the orders not decided, with the accepted ones taken off the stock.
+
+    An accepted order fitted behind every waiting one before it, so taking
+    its share off the stock turns none of those away.
+    """
+    used = (demand.join(decided.filter("accepted"), "purchase_id", "left_semi")
+            .groupBy("offer_key").agg(F.sum("demand").alias("used")))
+    return (demand.join(decided, "purchase_id", "left_anti").join(used, "offer_key", "left")
+            .select("purchase_id", "offer_key", "demand",
+                    (F.col("stock") - F.coalesce("used", F.lit(0))).alias("stock")))
+
+
+def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str) -> DataFrame:
     """Accepted or rejected for every candidate order, as if confirmed one by one in id order.
 
-    Rounds run while the undecided orders' demand exceeds ``finish_rows``
-    rows; the rest is settled in one ordered pass.
+    Each round settles all orders whose outcome no longer depends on another
+    one and goes on with the rest and the stock that is left.  A round is one
+    pass over the waiting demand, so the rounds get smaller.  An order without
+    demand is accepted.
     """
     spark = candidates.sparkSession
-    state = candidates.select("purchase_id", F.lit("undecided").alias("status"))
-    path = f"{run_dir}/round_0"
-    state.write.parquet(path)
-    state = spark.read.parquet(path)
-    stored_demand = f"{run_dir}/demand"
-    demand.write.parquet(stored_demand)
-    demand = spark.read.parquet(stored_demand)
     rounds = 0
     while True:
-        undecided = demand.join(state.filter(F.col("status") == "undecided"), "purchase_id", "left_semi")
-        left = undecided.count()
-        if left == 0:
-            return state
+        demand.write.parquet(f"{run_dir}/demand_{rounds}")
+        demand = spark.read.parquet(f"{run_dir}/demand_{rounds}")
+        _decide(demand).write.parquet(f"{run_dir}/decided/round={rounds}")
+        if demand.isEmpty():
+            break
+        demand = _still_waiting(demand, spark.read.parquet(f"{run_dir}/decided/round={rounds}"))
         rounds += 1
-        path = f"{run_dir}/round_{rounds}"
-        if left <= finish_rows:
-            _finish_sequentially(state, demand, any_decided=rounds > 1).write.parquet(path)
-            return spark.read.parquet(path)
-        _settle_round(state, demand).write.parquet(path)
-        state = spark.read.parquet(path)
+    decided = spark.read.parquet(f"{run_dir}/decided").select("purchase_id", "accepted")
+    return (candidates.join(decided, "purchase_id", "left")
+            .select("purchase_id", F.when(F.coalesce("accepted", F.lit(True)), "accepted")
+                    .otherwise("rejected").alias("status")))
 
 
 def confirm_orders(requests: DataFrame, lines: DataFrame, offers: DataFrame,
@@ -275,8 +226,10 @@ def order_confirmation(spark: SparkSession, root: str) -> DataFrame:
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Stock before and after every confirmed line, with its order's total and line count."""
     t = Tables(spark, root)
-    outcomes = run_confirmation(spark, root)["outcomes"]
-    confirmed = outcomes.filter(F.col("outcome") == "confirmed").select("purchase_id")
+    out = new_run_dir(spark, "stock_ledger")
+    (confirm_orders(confirmation_requests(t.purchases), t.purchase_lines, t.offers, t.contacts, f"{out}/rounds")
+     .filter(F.col("outcome") == "confirmed").select("purchase_id").write.parquet(f"{out}/confirmed"))
+    confirmed = spark.read.parquet(f"{out}/confirmed")
     lines = price_lines(t.purchase_lines.join(confirmed, "purchase_id", "left_semi"), t.offers)
     # Lines without an offer are keyed alone; their stock is unknown (null) either way.
     keyed = lines.withColumn("_offer_key", F.coalesce(F.col("offer_id"), -F.col("line_id")))

@@ -116,7 +116,8 @@ def contact_book_merge(spark: SparkSession, root: str) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("multiLine", True).csv(out)
             .select(*[F.coalesce(F.col(c), F.lit("")).alias(c)
-                      for c in ("last", "first", "middle", *BOOK_COLUMNS)], "first_seen"))
+                      for c in ("last", "first", "middle", *BOOK_COLUMNS)], "first_seen")
+            .orderBy("first_seen"))  # files may be read back in another order
 
 
 CONTACT_BOOK_MERGE_SQL = r"""

@@ -76,12 +76,12 @@ def expand_listings(pages: DataFrame) -> DataFrame:
     A page is usable when it has status 200 and a JSON body.  A chain takes
     pages 1..K: K is the smallest of (first usable page whose next link is
     null or empty) and (first page number that is missing or unusable) - 1.
-    Ids named twice keep their lowest page.
+    Ids named twice keep their lowest page.  Of a page landed twice the latest counts.
     """
     parsed = listing_pages(pages)
     usable = (parsed.filter((F.col("http_status") == 200) & F.col("doc").isNotNull()
                             & F.col("page").isNotNull())
-              .dropDuplicates(["feed", "page"]))
+              .groupBy("feed", "page").agg(F.max(F.struct("received_at", "file_id", "doc")).doc.alias("doc")))
     numbers = usable.select("feed", "page")
     # First gap: the smallest p + 1 (p in {0} + usable pages) that is not usable.
     starts = numbers.unionByName(numbers.select("feed").distinct().withColumn("page", F.lit(0).cast("bigint")))
@@ -98,7 +98,7 @@ def expand_listings(pages: DataFrame) -> DataFrame:
            .filter(F.coalesce(F.col("r.url"), F.lit("")) != "")
            .select("feed", "page", F.substring_index("r.url", "/", -1).alias("tail"))
            .filter(F.col("tail").rlike(r"^[0-9]+$"))
-           .select("feed", F.col("tail").cast("bigint").alias("id"), "page"))
+           .select("feed", F.col("tail").try_cast("bigint").alias("id"), "page").filter("id IS NOT NULL"))
     return ids.groupBy("feed", "id").agg(F.min("page").alias("page"))
 
 

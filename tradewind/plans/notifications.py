@@ -57,10 +57,10 @@ def order_messages(purchases: DataFrame, lines: DataFrame, offers: DataFrame,
     total = F.coalesce("total", zero)
     items = F.coalesce(F.array_join(F.transform("_items", lambda x: x["text"]), "\n"), F.lit(""))
     body = F.concat_ws("\n",
-                       F.format_string("Ваш заказ №%d успешно оформлен.", F.col("purchase_id")),
-                       F.concat(F.lit("Дата: "), F.date_format("dt", "dd.MM.yyyy HH:mm")),
-                       F.lit("Состав заказа:"), items,
-                       F.format_string("Общая сумма: %d руб.", total))
+                       F.format_string("Магазины получили заказ %d и начали его собирать.", F.col("purchase_id")),
+                       F.concat(F.lit("Заказано: "), F.date_format("dt", "dd.MM.yyyy HH:mm")),
+                       F.lit("Вы заказали:"), items,
+                       F.format_string("К оплате: %d руб.", total))
     return (orders.join(per_order, "purchase_id", "left")
             .join(accounts.select("account_id", "email"), "account_id", "left")
             .select("purchase_id", F.col("email").alias("recipient"),
@@ -93,10 +93,10 @@ agg AS (SELECT purchase_id, CAST(sum(amount) AS BIGINT) AS total, count(*) AS li
                string_agg(text, chr(10) ORDER BY line_id) AS items FROM l GROUP BY 1)
 SELECT o.purchase_id, a.email AS recipient, '{ORDER_SUBJECT}' || o.purchase_id AS subject,
        coalesce(agg.total, 0) AS total, coalesce(agg.line_count, 0) AS line_count,
-       'Ваш заказ №' || o.purchase_id || ' успешно оформлен.' || chr(10)
-       || 'Дата: ' || strftime(o.dt AT TIME ZONE 'UTC', '%d.%m.%Y %H:%M') || chr(10)
-       || 'Состав заказа:' || chr(10) || coalesce(agg.items, '') || chr(10)
-       || 'Общая сумма: ' || coalesce(agg.total, 0) || ' руб.' AS body
+       'Магазины получили заказ ' || o.purchase_id || ' и начали его собирать.' || chr(10)
+       || 'Заказано: ' || strftime(o.dt AT TIME ZONE 'UTC', '%d.%m.%Y %H:%M') || chr(10)
+       || 'Вы заказали:' || chr(10) || coalesce(agg.items, '') || chr(10)
+       || 'К оплате: ' || coalesce(agg.total, 0) || ' руб.' AS body
 FROM o LEFT JOIN agg USING (purchase_id) LEFT JOIN accounts a ON a.account_id = o.account_id
 """
 
@@ -130,6 +130,16 @@ def as_outbox(order_rows: DataFrame, key: F.Column | None = None) -> DataFrame:
         F.col("body").alias("message"))
 
 
+def write_outbox_batch(messages: DataFrame, path: str, batch: int) -> None:
+    """Write the messages of one numbered batch as JSON lines, with their keys as event ids.
+
+    Writing a batch again replaces what the earlier try wrote, so each event
+    has one message.
+    """
+    (messages.withColumn("event_id", F.col("key")).select(*OUTBOX_SCHEMA.fieldNames())
+     .write.mode("overwrite").json(f"{path}/batch-{batch}"))
+
+
 def write_outbox(messages: DataFrame, path: str) -> str:
     """Append messages as JSON lines; each gets an event id unique to this write.
 
@@ -145,7 +155,8 @@ def write_outbox(messages: DataFrame, path: str) -> str:
 def scan_outbox(spark: SparkSession, path: str) -> DataFrame:
     """Every message in the outbox folder with the file it came from; no folder gives no rows."""
     try:
-        messages = spark.read.schema(OUTBOX_SCHEMA).option("pathGlobFilter", "*.json").json(path)
+        messages = (spark.read.schema(OUTBOX_SCHEMA).option("pathGlobFilter", "*.json")
+                    .option("recursiveFileLookup", True).json(path))
     except AnalysisException:  # the folder does not exist yet
         empty = T.StructType(OUTBOX_SCHEMA.fields + [T.StructField("file", T.StringType())])
         return spark.createDataFrame([], empty)

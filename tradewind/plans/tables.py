@@ -36,19 +36,23 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame, database: str =
                reset: bool = False) -> None:
     """Create ``database.name`` if absent (or drop and recreate it with ``reset``) and load ``rows``.
 
-    Rows go to a staging table first; the live table is swapped in only
-    when the load has finished.
+    A new table is loaded under another name and renamed when the load has
+    finished.  Without ``reset`` an existing table keeps its rows, and the new
+    ones are appended in one commit.
     """
     ensure_database(spark, database)
+    columns = SCHEMAS[name].fieldNames()
+    if not reset and spark.catalog.tableExists(f"{database}.{name}"):
+        rows.select(*columns).write.insertInto(f"{database}.{name}")
+        return
     live, staging = f"{database}.{name}", f"{database}.{name}__loading_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {staging} ({_ddl(name)}) USING parquet")
     try:
-        rows.select(*SCHEMAS[name].fieldNames()).write.insertInto(staging)
+        rows.select(*columns).write.insertInto(staging)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")  # only the staging table this call made
         raise
-    if reset or spark.catalog.tableExists(live):
-        spark.sql(f"DROP TABLE IF EXISTS {live}")
+    spark.sql(f"DROP TABLE IF EXISTS {live}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
 
 

@@ -50,18 +50,18 @@ def extract_records(responses: DataFrame) -> DataFrame:
     """Typed person records from successful record responses, all of them (ids may repeat).
 
     A response counts only with http_status 200, a JSON body, message
-    exactly 'ok' and an integer text uid.  An absent property becomes '';
+    exactly 'ok' and an integer text uid that fits into a bigint.  An absent property becomes '';
     a JSON null stays null.
     """
     parsed = responses.withColumn("_doc", _parse(F.col("body"), RECORD_BODY))
     uid = F.col("_doc.result.uid")
     props = F.col("_doc.result.properties")
     ok = ((F.col("http_status") == 200) & (F.col("_doc.message") == "ok")
-          & uid.rlike(r"^[0-9]+$"))
+          & uid.rlike(r"^[0-9]+$") & uid.try_cast("bigint").isNotNull())
     fields = [F.when(F.map_contains_key(props, f), F.try_element_at(props, F.lit(f)))
               .otherwise(F.lit("")).alias(f) for f in PERSON_FIELDS]
     return (parsed.filter(F.coalesce(ok, F.lit(False)))
-            .select(uid.cast("bigint").alias("id"), *fields, "file_id", "received_at"))
+            .select(uid.try_cast("bigint").alias("id"), *fields, "file_id", "received_at"))
 
 
 def failed_records(responses: DataFrame) -> DataFrame:
@@ -76,5 +76,5 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     return responses.select(
         "file_id", "received_at", "http_status",
         F.regexp_extract(url, r"[?&]feed=([^&]*)", 1).alias("feed"),
-        F.regexp_extract(url, r"[?&]page=([0-9]+)", 1).cast("bigint").alias("page"),
+        F.regexp_extract(url, r"[?&]page=([0-9]+)", 1).try_cast("bigint").alias("page"),
         _parse(F.col("body"), PAGE_BODY).alias("doc"))

@@ -48,6 +48,15 @@ def ingest_catalog_csv(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {"rows": good, "rejects": typed.filter(F.col("reason").isNotNull())}
 
 
+def load_catalog_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write accepted rows to ``target`` and rejects to ``target``_rejects; returns all with their ``reason``."""
+    found = ingest_catalog_csv(spark, path)
+    found["rows"].write.parquet(target)
+    found["rejects"].write.parquet(f"{target}_rejects")
+    rows = spark.read.parquet(target).withColumn("reason", F.lit(None).cast("string"))
+    return rows.unionByName(spark.read.parquet(f"{target}_rejects"), allowMissingColumns=True)
+
+
 def refresh_catalog_json(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Replace the catalog at ``target`` with the rows of JSON array files at ``path``.
 

@@ -124,6 +124,14 @@ class _PageParser(HTMLParser):
             self.body_done = True
 
 
+def _absolute(url: str | None, link: str) -> str:
+    """The link seen from ``url``; a link that is no valid URL stays as it is."""
+    try:
+        return urljoin(url or "", link)
+    except ValueError:
+        return link
+
+
 def parse_page(html: str | None, url: str | None, title_tag: str = "h2", body_tag: str = "div",
                body_class: str = "post__text") -> tuple[list[dict], str]:
     """(cards, body) of one page; see the module docstring for the rules."""
@@ -137,7 +145,7 @@ def parse_page(html: str | None, url: str | None, title_tag: str = "h2", body_ta
         link = c["link"]
         cards.append({"card": i, "date": c["date"] if c["date"] is not None else NO_DATE,
                       "title": c["title"] if c["title"] is not None else NO_TITLE,
-                      "link": urljoin(url or "", link) if link is not None else NO_LINK})
+                      "link": _absolute(url, link) if link is not None else NO_LINK})
     body = "".join(parser.body_parts) if parser.body_done else ""
     return cards, body
 

@@ -61,8 +61,28 @@ PARSED = T.StructType([
 _SAFE_LOADER = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
 
 
+class _TextLoader(_SAFE_LOADER):
+    """Loads every plain value but integers, booleans and null as the text it is written as."""
+
+
+def _as_written(loader, node):
+    return loader.construct_scalar(node)
+
+
+_TextLoader.add_constructor("tag:yaml.org,2002:timestamp", _as_written)
+
+
 def _is_int(value) -> bool:
-    return isinstance(value, int) and not isinstance(value, bool)
+    """An integer that fits into a bigint column."""
+    return isinstance(value, int) and not isinstance(value, bool) and -2**63 <= value < 2**63
+
+
+def _header_texts(body: str) -> dict[str, str | None]:
+    """shop and url as they are written, so that 007 stays 007 and yes stays yes."""
+    root = yaml.compose(body, Loader=_SAFE_LOADER)
+    return {key.value: None if value.tag == "tag:yaml.org,2002:null" else value.value
+            for key, value in root.value
+            if key.value in ("shop", "url") and isinstance(value, yaml.ScalarNode)}
 
 
 def _text(value) -> str | None:
@@ -74,19 +94,19 @@ def parse_price_list(body: str | None) -> dict:
     out = {"accepted": False, "error": None, "shop": None, "url": None, "goods_count": None,
            "categories": None, "goods": None}
     try:
-        doc = yaml.load(body, Loader=_SAFE_LOADER) if body is not None else None
-    except yaml.YAMLError:
+        doc = yaml.load(body, Loader=_TextLoader) if body is not None else None
+        written = _header_texts(body) if isinstance(doc, dict) else {}
+    except (yaml.YAMLError, ValueError, RecursionError):  # no YAML, or a value that Python can't hold
         out["error"] = "bad_yaml"
         return out
     if not isinstance(doc, dict):
         out["error"] = "empty"
         return out
-    shop = doc.get("shop")
-    out["shop"] = _text(shop)
-    if shop is None or not str(shop).strip():
+    out["shop"] = shop = written.get("shop", _text(doc.get("shop")))
+    out["url"] = written.get("url", _text(doc.get("url")))
+    if shop is None or not shop.strip():
         out["error"] = "no_shop"
         return out
-    out["url"] = _text(doc.get("url"))
     goods = doc.get("goods") or []
     if not isinstance(goods, list):
         out["error"] = "bad_goods"

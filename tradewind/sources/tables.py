@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("price", T.DecimalType(10, 2))),
     "ads": _schema(("ad_id", _L), ("title", _S), ("description", _S), ("price", T.DecimalType(10, 2)),
                    ("author", _S), ("owner_id", _L), ("created_at", _TS)),
+    "tags": _schema(("tag_id", _L), ("name", _S)),
+    "articles": _schema(("article_id", _L), ("title", _S), ("text", _S), ("published_at", _TS)),
+    "article_tags": _schema(("link_id", _L), ("article_id", _L), ("tag_id", _L), ("is_main", _B), ("deleted", _B)),
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
 }
 

@@ -9,6 +9,7 @@ committed epochs: restarts neither lose nor repeat rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -62,6 +63,29 @@ class EpochStore:
         return rows.join(committed, "epoch", "left_semi").drop("epoch")
 
 
+class ClosingStore(EpochStore):
+    """Reads the committed epochs of ``store`` and keeps what is written to ``epoch`` apart from them.
+
+    It holds the results of closing a stream now.  They are never committed,
+    so a stream that goes on later takes up its buffered rows as they were.
+    """
+
+    def __init__(self, store: EpochStore):
+        super().__init__(store.spark, store.root)
+        last = store.last_committed()
+        self.epoch = 0 if last is None else last + 1
+        self.folder = f"{self.root}/_closing/{uuid.uuid4().hex}"
+
+    def path(self, table: str, epoch: int) -> str:
+        return f"{self.folder}/{table}" if epoch == self.epoch else super().path(table, epoch)
+
+    def commit(self, epoch: int) -> None:
+        """Closing results stay outside the commit log."""
+
+    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
+        return super().read_all(table, schema).unionByName(self.read(table, self.epoch, schema))
+
+
 def run_available_now(source: DataFrame, handler: Callable[[DataFrame, int], None],
                       checkpoint: str) -> None:
     """Process everything available in ``source`` with ``handler`` and stop.

@@ -5,8 +5,8 @@ A request to the order endpoint by an account is an order-confirmation
 event: it becomes a message about that account's newest order with status
 'new' as the purchases table stands when the batch runs (a stream-static
 join); an account without such an order is counted as a failure.  Messages
-are appended to the outbox with event ids; each batch also records its
-counts, so a rerun batch is visible but never loses messages.
+carry the id of their event, and a batch that runs again replaces its own
+part of the outbox, so every event has one message.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewind.plans.notifications import as_outbox, order_messages, signup_messages, write_outbox
+from tradewind.plans.notifications import as_outbox, order_messages, signup_messages, write_outbox_batch
 from tradewind.sources.tables import SCHEMAS, Tables
 from tradewind.streaming.engine import EpochStore, file_stream, run_available_now
 
@@ -46,7 +46,7 @@ class NotificationStream:
         self.store.write("orders", epoch, orders)
         stored_signups = self.spark.read.parquet(self.store.path("signups", epoch))
         stored_orders = self.spark.read.parquet(self.store.path("orders", epoch))
-        write_outbox(stored_signups.unionByName(stored_orders), self.outbox)
+        write_outbox_batch(stored_signups.unionByName(stored_orders), self.outbox, epoch)
         failed = matched.filter(F.col("purchase_id").isNull()).count()
         self.store.write("counts", epoch, self.spark.createDataFrame(
             [(epoch, stored_signups.count(), stored_orders.count(), failed)], COUNTS))

@@ -25,7 +25,7 @@ from tradewind.operators.prefix import with_prior_max
 from tradewind.operators.sequential import fold_sorted
 from tradewind.plans.state import CART_LINE, limit_key, limit_params
 from tradewind.sources.tables import SCHEMAS
-from tradewind.streaming.engine import EpochStore, file_stream, run_available_now
+from tradewind.streaming.engine import ClosingStore, EpochStore, file_stream, run_available_now
 
 TEN_MINUTES = 600_000_000  # microseconds
 
@@ -108,8 +108,9 @@ class RateLimitStream:
         self.store = EpochStore(spark, f"{work_dir}/tables")
         self.checkpoint = f"{work_dir}/checkpoint"
 
-    def handle(self, batch: DataFrame, epoch: int, finish: bool = False) -> None:
-        store = self.store
+    def handle(self, batch: DataFrame, epoch: int, closing: ClosingStore | None = None) -> None:
+        """Take in one batch; with ``closing`` also release all buffered rows, into that store."""
+        store, finish = closing or self.store, closing is not None
         prev = store.last_committed(before=epoch)
         carried = _carried_max(store, prev)
         limit, period = limit_params(F.col("scope"))
@@ -156,11 +157,11 @@ class RateLimitStream:
         rows = (file_stream(self.spark, folder, SCHEMAS["request_log"])
                 .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["request_id"]))
         run_available_now(rows, self.handle, self.checkpoint)
+        store = self.store
         if finish:
-            last = self.store.last_committed()
-            empty = self.spark.createDataFrame([], SCHEMAS["request_log"])
-            self.handle(empty, 0 if last is None else last + 1, finish=True)
-        return self.store.read_all("out", REQ_OUT)
+            store = ClosingStore(self.store)
+            self.handle(self.spark.createDataFrame([], SCHEMAS["request_log"]), store.epoch, store)
+        return store.read_all("out", REQ_OUT)
 
 
 def rate_limit_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
@@ -223,8 +224,9 @@ class CartStream:
         self.store = EpochStore(spark, f"{work_dir}/tables")
         self.checkpoint = f"{work_dir}/checkpoint"
 
-    def handle(self, batch: DataFrame, epoch: int, finish: bool = False) -> None:
-        store = self.store
+    def handle(self, batch: DataFrame, epoch: int, closing: ClosingStore | None = None) -> None:
+        """Take in one batch; with ``closing`` also release all buffered rows, into that store."""
+        store, finish = closing or self.store, closing is not None
         prev = store.last_committed(before=epoch)
         carried = _carried_max(store, prev)
         rows = batch.select("event_id", "cart_id", "received_at", F.unix_micros("ts").alias("t"),
@@ -259,14 +261,14 @@ class CartStream:
         events = (file_stream(self.spark, folder, SCHEMAS["cart_events"])
                   .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["event_id"]))
         run_available_now(events, self.handle, self.checkpoint)
+        store = self.store
         if finish:
-            last = self.store.last_committed()
-            empty = self.spark.createDataFrame([], SCHEMAS["cart_events"])
-            self.handle(empty, 0 if last is None else last + 1, finish=True)
-        last = self.store.last_committed()
-        late = (self.store.read_all("late", LATE_COUNTS).groupBy("cart_id")
+            store = ClosingStore(self.store)
+            self.handle(self.spark.createDataFrame([], SCHEMAS["cart_events"]), store.epoch, store)
+        last = store.epoch if finish else store.last_committed()
+        late = (store.read_all("late", LATE_COUNTS).groupBy("cart_id")
                 .agg(F.sum("late_events").alias("late_events")))
-        return {"carts": self.store.read("carts", last, CART_LINE), "late": late}
+        return {"carts": store.read("carts", last, CART_LINE), "late": late}
 
 
 def cart_replay_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
