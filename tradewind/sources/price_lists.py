@@ -62,7 +62,7 @@ _SAFE_LOADER = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
 
 
 class _TextLoader(_SAFE_LOADER):
-    """Loads every plain value but integers, booleans and null as the text it is written as."""
+    """Keeps dates as the text they are written as, so an impossible date is no error."""
 
 
 def _as_written(loader, node):
