@@ -84,23 +84,28 @@ def _answers(parsed: DataFrame) -> DataFrame:
 def _threads(turns: DataFrame) -> DataFrame:
     """Add thread (the first turn of the chain of answers) and depth to (conv_id, turn, reply_to), one row per turn.
 
-    Each round doubles the number of answers that every turn has looked
-    back, so a chain of n answers takes about log2(n) rounds.
+    Each round doubles the number of answers that a turn has looked back, so
+    a chain of n answers takes about log2(n) rounds.  Turns that have reached
+    the start of their chain are settled: later rounds look them up but don't
+    move them again.
     """
     spark, folder = turns.sparkSession, new_run_dir(turns.sparkSession, "threads")
-    state = turns.select("conv_id", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("thread"),
-                         F.col("reply_to").isNotNull().cast("int").alias("depth"))
-    step = 0
+    starts = F.col("reply_to").isNull()
+    moved = turns.select("conv_id", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("thread"),
+                         (~starts).cast("int").alias("depth"), starts.alias("settled"))
+    written: list[str] = []
     while True:
-        state.write.parquet(f"{folder}/{step}")
-        state = spark.read.parquet(f"{folder}/{step}")
-        up = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"),
-                          F.col("depth").alias("more")).filter("more > 0")
-        if state.join(up, ["conv_id", "thread"], "left_semi").isEmpty():
-            return state
-        state, step = state.join(up, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", "reply_to", F.coalesce("further", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), step + 1
+        written.append(f"{folder}/{len(written)}")
+        moved.write.parquet(written[-1])
+        settled = spark.read.parquet(*written).filter("settled")
+        waiting = spark.read.parquet(written[-1]).filter("NOT settled")
+        if waiting.isEmpty():
+            return settled.drop("settled")
+        up = settled.union(waiting).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"),
+                                           F.col("depth").alias("more"), "settled")
+        moved = waiting.drop("settled").join(up, ["conv_id", "thread"]).select(
+            "conv_id", "turn", "reply_to", F.col("further").alias("thread"),
+            (F.col("depth") + F.col("more")).alias("depth"), "settled")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
