@@ -248,18 +248,17 @@ def order_history(spark: SparkSession, root: str) -> DataFrame:
     with very many orders does not end up in one window task.
     """
     t = Tables(spark, root)
-    totals = (price_lines(t.purchase_lines, t.offers).groupBy("purchase_id")
-              .agg(F.sum("line_total").alias("total"), F.count(F.lit(1)).alias("line_count")))
     orders = (t.purchases.filter(F.col("status") != "basket")
-              .select("account_id", "purchase_id", "dt", "status")
-              .join(totals, "purchase_id", "left")
-              .withColumn("total", F.coalesce("total", _zero()))
-              .withColumn("line_count", F.coalesce("line_count", _zero())))
+              .select("account_id", "purchase_id", "dt", "status"))
+    # Ranked before the totals join, so only the narrow headers are sorted and written.
     ranked = with_group_positions(orders, ["account_id"],
                                   [F.col("dt").desc(), F.col("purchase_id").desc()],
                                   name="rank", count_name="order_count")
-    return ranked.select("account_id", "purchase_id", "dt", "status", "total", "line_count",
-                         "rank", "order_count")
+    totals = (price_lines(t.purchase_lines, t.offers).groupBy("purchase_id")
+              .agg(F.sum("line_total").alias("total"), F.count(F.lit(1)).alias("line_count")))
+    return (ranked.join(totals, "purchase_id", "left")
+            .select("account_id", "purchase_id", "dt", "status", F.coalesce("total", _zero()).alias("total"),
+                    F.coalesce("line_count", _zero()).alias("line_count"), "rank", "order_count"))
 
 
 ORDER_HISTORY_SQL = f"""
