@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict, deque
 from decimal import Decimal
 
@@ -107,8 +108,12 @@ def test_bursts_across_period_buckets_match_sequential_model(spark):
 
 
 def _cart_model(root):
+    return _replayed(_distinct(root, "cart_events", "event_id"))
+
+
+def _replayed(events):
     carts = defaultdict(dict)
-    for e in sorted(_distinct(root, "cart_events", "event_id"), key=lambda e: (e["ts"], e["event_id"])):
+    for e in sorted(events, key=lambda e: (e["ts"], e["event_id"])):
         lines, op, item, q = carts[e["cart_id"]], e["op"], e["item_id"], e["quantity"]
         if op == "clear":
             lines.clear()
@@ -136,6 +141,21 @@ def test_carts_match_sequential_model(spark, data_root, tables):
     assert got == _cart_model(root)
 
 
+def test_busy_cart_lines(spark):
+    """Lines with very many events, made up for the test, end as if applied one by one."""
+    pick = random.Random(3)
+    ops = ["add", "change", "set", "remove", "clear"]
+    events = [{"event_id": i, "cart_id": pick.choice([1, 1, 1, 2]), "ts": i // 3, "op": pick.choices(ops, [30, 40, 20, 2, 0.1])[0],
+               "item_id": pick.choice([1, 1, 1, 2, 3, None]), "quantity": pick.choice([None, -3, -1, 0, 1, 2, 5, 11]),
+               "price": pick.choice([None, Decimal("1.50"), Decimal("2.00")])} for i in range(4000)]
+    schema = "event_id bigint, cart_id bigint, ts bigint, op string, item_id bigint, quantity bigint, price decimal(10,2)"
+    for some in (events, events[:5], events[:60], events[:900], []):
+        rows = [tuple(e.values()) for e in some]
+        got = {(r.cart_id, r.item_id): (r.quantity, r.price)
+               for r in state.replay_carts(spark.createDataFrame(rows, schema)).collect()}
+        assert got == _replayed(some)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_cart_totals(spark, data_root, tables):
     root = os.path.join(data_root, tables)

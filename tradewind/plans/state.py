@@ -191,12 +191,34 @@ def _cart_step(rows: Iterator[dict]) -> Iterator[dict]:
         yield done
 
 
+def _from_last_restart(events: DataFrame) -> DataFrame:
+    """The item events that still decide a line, so that a line with very many events is short to fold.
+
+    What comes before a line's last remove is forgotten.  After it the line
+    keeps the price of its first add, and a set within 1..10 forgets all
+    quantities before it.  So an add of that quantity at that price stands for
+    everything up to the last such set; without an add before it, nothing does.
+    """
+    line, order = ["cart_id", "item_id"], F.struct("ts", "event_id")
+    effective = (F.col("op") == "set") & F.col("quantity").between(1, 10)
+    marks = events.groupBy(*line).agg(
+        F.max(F.when(F.col("op") == "remove", order)).alias("_removed"),
+        F.max(F.when(effective, F.struct("ts", "event_id", "quantity"))).alias("_set"))
+    live = (events.join(marks, line, "left")
+            .filter(F.col("_removed").isNull() | (order > F.col("_removed"))))
+    covered = F.col("_set").isNotNull() & (order <= F.struct("_set.ts", "_set.event_id"))
+    restarts = (live.filter(covered & (F.col("op") == "add")).groupBy(*line, "_set")
+                .agg(F.min(F.struct("ts", "event_id", "price")).alias("_first"))
+                .select(*line, "_set.ts", "_set.event_id", F.lit("add").alias("op"), "_set.quantity", "_first.price"))
+    return live.filter(~covered).select(*events.columns).unionByName(restarts)
+
+
 def replay_carts(events: DataFrame) -> DataFrame:
     """Final cart lines from cart events (one row per event_id).
 
     A clear drops every line of its cart, so only events after a cart's last
-    clear matter; they are found with one aggregate per cart, and each
-    (cart, item) line is then folded on its own.
+    clear matter; they are found with one aggregate per cart.  Each
+    (cart, item) line is then folded on its own from its last fresh start.
     """
     order = F.struct("ts", "event_id")
     last_clear = (events.filter(F.col("op") == "clear").groupBy("cart_id")
@@ -205,7 +227,7 @@ def replay_carts(events: DataFrame) -> DataFrame:
                    .join(last_clear, "cart_id", "left")
                    .filter(F.col("_clear").isNull() | (order > F.col("_clear")))
                    .select("cart_id", "item_id", "ts", "event_id", "op", "quantity", "price"))
-    return fold_sorted(item_events, ["cart_id", "item_id"], ["ts", "event_id"], _cart_step, CART_LINE)
+    return fold_sorted(_from_last_restart(item_events), ["cart_id", "item_id"], ["ts", "event_id"], _cart_step, CART_LINE)
 
 
 def cart_replay(spark: SparkSession, root: str) -> DataFrame:
