@@ -3,6 +3,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tradewind.plans import price_lists as pl
 from tradewind.sources.price_lists import parse_price_list, parse_price_lists
@@ -139,3 +140,17 @@ def test_bad_values_cost_one_file(spark):
     for body, want in bodies.items():
         got = parse_price_list(body)
         assert (got["shop"], got["url"], got["error"]) == want, body
+
+
+def test_goods_without_name_are_imported(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    # A feed made up for the test; two of its three goods have no name.
+    good = "{{id: {}, category: 1, name: {}, price: 3, price_rrc: 4, quantity: 5}}"
+    body = f"shop: new shop\ngoods: [{good.format(1, 'null')}, {good.format(2, 'n')}, {good.format(3, 'null')}]"
+    files = spark.sql("SELECT 1L AS file_id, 1L AS account_id, 'a.yaml' AS name, timestamp'2024-01-01' AS received_at") \
+        .withColumn("body", F.lit(body))
+    result = pl.import_price_lists(t.shops, t.categories, t.products, t.offers, parse_price_lists(files))
+    shop_id, count = result["report"].select("shop_id", "goods_count").first()
+    offers = result["offers"].filter(F.col("shop_id") == shop_id).collect()
+    assert count == 3 and sorted(o.external_id for o in offers) == [1, 2, 3]
+    assert len({o.product_id for o in offers}) == 2

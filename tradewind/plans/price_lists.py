@@ -113,14 +113,18 @@ def feed_goods(feeds: DataFrame) -> DataFrame:
             .select("file_id", "received_at", "account_id", "shop", "g.*"))
 
 
+def _same_product(goods: DataFrame, products: DataFrame, category: str) -> Column:
+    return goods["name"].eqNullSafe(products["name"]) & (goods[category] == products["category_id"])
+
+
 def extend_products(products: DataFrame, goods: DataFrame) -> DataFrame:
     """Products plus one new row per distinct (name, category) of ``goods`` that none has yet.
 
-    Matching is exact.  New ids continue after the largest product id in
+    Matching is exact, and no name equals no name.  New ids continue after the largest product id in
     (category, name) order; ``is_new`` marks the added rows.
     """
     pairs = goods.select("name", F.col("category").alias("category_id")).distinct()
-    unseen = pairs.join(products.select("name", "category_id"), ["name", "category_id"], "left_anti")
+    unseen = pairs.join(products, _same_product(pairs, products, "category_id"), "left_anti")
     added = _new_ids(unseen, [F.col("category_id"), F.col("name")], _max_id(products, "product_id"),
                      "product_id")
     return (products.select("product_id", "name", "category_id", "image", F.lit(False).alias("is_new"))
@@ -224,15 +228,21 @@ def import_price_lists(shops: DataFrame, categories: DataFrame, products: DataFr
 
     all_categories = merge_categories(categories, feeds).select("category_id", "name")
     goods = feed_goods(feeds)
-    all_products = extend_products(products, goods).drop("is_new")
+    # Written once: the offers below look products up, and the caller publishes them.
+    path = new_run_dir(products.sparkSession, "extended_products")
+    extend_products(products, goods).drop("is_new").write.parquet(path)
+    all_products = products.sparkSession.read.parquet(path)
 
     # Offers: the latest feed of each shop replaces that shop's offers.
     latest = (per_feed.groupBy("shop_id").agg(F.max(F.struct("received_at", "file_id")).alias("k"))
               .select("shop_id", F.col("k.file_id").alias("file_id")))
-    product_ids = (all_products.groupBy("name", F.col("category_id").alias("category"))
+    named = goods.select("name", "category").distinct()
+    product_ids = (named.join(all_products, _same_product(named, all_products, "category"))
+                   .groupBy(named["name"].alias("_name"), named["category"].alias("_category"))
                    .agg(F.min("product_id").alias("product_id")))
     new_offer_rows = (goods.join(latest, "file_id")
-                      .join(product_ids, ["name", "category"])
+                      .join(product_ids, F.col("name").eqNullSafe(F.col("_name"))
+                            & (F.col("category") == F.col("_category")))
                       .select("received_at", "file_id", "position", "product_id", "shop_id",
                               F.col("id").alias("external_id"), "model", "quantity", "price",
                               "price_rrc", "parameters"))
