@@ -3,7 +3,9 @@
 Two kinds of scans give spans of a text.  Pattern scans take what is written
 like a credential.  Entropy scans take long runs of letters, digits and a few
 signs, slide a window over each and measure the Shannon entropy of the
-characters in it; random keys lie above what words reach.  The entropy of a
+characters in it; random keys lie above what words reach.  Keys of few
+different characters reach less, so stretches of such characters are measured
+on their own, also where a name or a path is joined to them.  The entropy of a
 window follows from that of the one before: one character leaves and one
 enters, so two counts change.  Runs that match an allow-list are ordinary text
 or public identifiers and never count.
@@ -25,14 +27,14 @@ REDACTED = "[secret]"
 
 @dataclass(frozen=True)
 class Scan:
-    """``part`` maps a match of ``pattern`` to the struct (from, to) that is secret in it, or to null.
+    """``parts`` maps a match of ``pattern`` to an array of what is secret in it, as (from, to), or to null.
 
     Texts without a match of ``hint`` have no secret of this kind.
     """
     kind: str
     pattern: str
     hint: str
-    part: Callable[[Column], Column]
+    parts: Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class CharacterClass:
 
 
 def _whole(match: Column) -> Column:
-    return F.struct(F.lit(0).alias("from"), F.length(match).alias("to"))
+    return F.array(F.struct(F.lit(0).alias("from"), F.length(match).alias("to")))
 
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -57,29 +59,53 @@ PATTERN_SCANS = (
 )
 
 RUN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-# Each run is measured as the first class that has all of its characters.
+# In each run, the stretches of each class are measured; those that an earlier class has whole are left to it.
 CLASSES = (
     CharacterClass("entropy_hex", string.digits + "abcdef", 20, 3.0),
     CharacterClass("entropy_upper", string.digits + string.ascii_uppercase, 20, 3.6),
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_=-", 20, 3.8),
 )
-ALLOWED = (
+ORDINARY = (
     "^[^0-9]*$",  # words, and names joined by signs
     "^[0-9_=/+-]*$",  # numbers, dates and rulers
+)
+ALLOWED = (
     "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",  # UUIDs
     "(?i)example|sample|placeholder|changeme|xxxx|01234567|abcdefgh",
 )
 
 
-def _entropy_part(run: Column, cls: CharacterClass, allowed: tuple[str, ...]) -> Column:
-    """From the first to the last window of ``run`` whose entropy reaches the class's bits."""
+def _found(text: Column, pattern: str, parts: Callable[[Column], Column]) -> Column:
+    """What ``parts`` gives for each match of ``pattern``, as an array of (from, to) in ``text``."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.struct(
+        F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("length"),
+        F.when(match.isNotNull(), parts(match)).alias("parts")))
+
+    def step(state: Column, piece: Column) -> Column:
+        at = state["at"] + piece["gap"]
+        placed = F.transform(piece["parts"], lambda p: F.struct((at + p["from"]).alias("from"), (at + p["to"]).alias("to")))
+        return F.struct((at + piece["length"]).alias("at"),
+                        F.when(F.size(piece["parts"]) > 0, F.concat(state["found"], placed))
+                        .otherwise(state["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<from:int,to:int>>").alias("found"))
+    return F.aggregate(pieces, start, step, lambda s: s["found"])
+
+
+def _characters(cls: CharacterClass) -> str:
+    return "[" + cls.alphabet.replace("-", r"\-") + "]"
+
+
+def _entropy_parts(stretch: Column, cls: CharacterClass, earlier: tuple[CharacterClass, ...]) -> Column:
+    """From the first to the last window of ``stretch`` whose entropy reaches the class's bits."""
     width = cls.window
 
     def weight(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)).cast("double"))
 
     def slot(position: Column) -> Column:
-        return F.instr(F.lit(cls.alphabet), F.substring(run, position, F.lit(1)))
+        return F.instr(F.lit(cls.alphabet), F.substring(stretch, position, F.lit(1)))
 
     def step(state: Column, i: Column) -> Column:
         """``total`` is the sum of count x log2(count), so the entropy is log2(width) - total / width."""
@@ -100,30 +126,25 @@ def _entropy_part(run: Column, cls: CharacterClass, allowed: tuple[str, ...]) ->
 
     start = F.struct(F.array_repeat(F.lit(0), len(cls.alphabet)).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(None).cast("int").alias("from"), F.lit(None).cast("int").alias("to"))
-    found = F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step,
-                        lambda s: F.when(s["to"].isNotNull(), F.struct(s["from"].alias("from"), s["to"].alias("to"))))
-    fits = run.rlike("^[" + cls.alphabet.replace("-", r"\-") + "]+$")
-    for earlier in CLASSES[:CLASSES.index(cls)] if cls in CLASSES else ():
-        fits = fits & ~run.rlike("^[" + earlier.alphabet + "]+$")
-    for pattern in allowed:
-        fits = fits & ~run.rlike(pattern)
-    return F.when(fits, found)
+    found = F.aggregate(F.sequence(F.lit(1), F.length(stretch)), start, step,
+                        lambda s: F.when(s["to"].isNotNull(), F.array(F.struct(s["from"].alias("from"), s["to"].alias("to")))))
+    ordinary = (*ORDINARY, *(f"^{_characters(c)}+$" for c in earlier))
+    return F.when(~stretch.rlike("|".join(ordinary)), found)
 
 
 def entropy_scans(classes: tuple[CharacterClass, ...] = CLASSES,
                   allowed: tuple[str, ...] = ALLOWED) -> tuple[Scan, ...]:
-    return tuple(Scan(c.kind, RUN, RUN, lambda m, c=c: _entropy_part(m, c, allowed)) for c in classes)
+    def scan(place: int, cls: CharacterClass) -> Scan:
+        def parts(run: Column) -> Column:
+            found = _found(run, f"{_characters(cls)}{{{cls.window},}}", lambda s: _entropy_parts(s, cls, classes[:place]))
+            return F.when(~run.rlike("|".join(f"(?:{p})" for p in allowed)), found)
 
+        return Scan(cls.kind, RUN, RUN, parts)
 
-SCANS = PATTERN_SCANS + entropy_scans()
+    return tuple(scan(place, cls) for place, cls in enumerate(classes))
 
 
-def _pieces(text: Column, scan: Scan) -> Column:
-    """The text as a list of (gap, match, part): what precedes a match, the match, and its secret part."""
-    between = F.split(text, scan.pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(scan.pattern), F.lit(0))
-    return F.zip_with(between, found, lambda gap, match: F.struct(
-        gap.alias("gap"), match.alias("match"), F.when(match.isNotNull(), scan.part(match)).alias("part")))
+SCANS = PATTERN_SCANS + entropy_scans()
 
 
 def secret_spans(text: Column, scans: tuple[Scan, ...] = SCANS) -> Column:
@@ -132,16 +153,8 @@ def secret_spans(text: Column, scans: tuple[Scan, ...] = SCANS) -> Column:
     text = F.coalesce(text, F.lit(""))
     spans = []
     for place, scan in enumerate(scans):
-        def step(state: Column, piece: Column) -> Column:
-            at, part = state["at"] + F.length(piece["gap"]), piece["part"]
-            span = F.struct((at + part["from"]).alias("start"), F.lit(place).alias("place"),
-                            F.lit(scan.kind).alias("kind"), (at + part["to"]).alias("end"))
-            return F.struct((at + F.coalesce(F.length(piece["match"]), F.lit(0))).alias("at"),
-                            F.when(part.isNotNull(), F.array_append(state["spans"], span))
-                            .otherwise(state["spans"]).alias("spans"))
-
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(kind_type).alias("spans"))
-        found = F.aggregate(_pieces(text, scan), start, step, lambda s: s["spans"])
+        found = F.transform(_found(text, scan.pattern, scan.parts), lambda p: F.struct(
+            p["from"].alias("start"), F.lit(place).alias("place"), F.lit(scan.kind).alias("kind"), p["to"].alias("end")))
         spans.append(F.when(text.rlike(scan.hint), found).otherwise(F.array().cast(kind_type)))
     return F.array_sort(F.concat(*spans))
 
