@@ -7,8 +7,8 @@ characters in it; random keys lie above what words reach.  Keys of few
 different characters reach less, so stretches of such characters are measured
 on their own, also where a name or a path is joined to them.  The entropy of a
 window follows from that of the one before: one character leaves and one
-enters, so two counts change.  Runs that match an allow-list are ordinary text
-or public identifiers and never count.
+enters, so two counts change.  Words, numbers and what an allow-list names, such
+as public identifiers, never count; what stands beside them in a run does.
 
 Positions are code points from 0, ends exclusive.
 """
@@ -69,8 +69,9 @@ ORDINARY = (
     "^[^0-9]*$",  # words, and names joined by signs
     "^[0-9_=/+-]*$",  # numbers, dates and rulers
 )
+# Taken out of a run before the rest is measured.
 ALLOWED = (
-    "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",  # UUIDs
+    "(?<![0-9a-f])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-f])",  # UUIDs
     "(?i)example|sample|placeholder|changeme|xxxx|01234567|abcdefgh",
 )
 
@@ -132,12 +133,22 @@ def _entropy_parts(stretch: Column, cls: CharacterClass, earlier: tuple[Characte
     return F.when(~stretch.rlike("|".join(ordinary)), found)
 
 
+def _blanked(run: Column, allowed: tuple[str, ...]) -> Column:
+    """``run`` with spaces for what matches ``allowed``, so that all else keeps its place."""
+    if not allowed:
+        return run
+    pattern = "|".join(f"(?:{p})" for p in allowed)
+    pieces = F.zip_with(F.split(run, pattern, -1), F.regexp_extract_all(run, F.lit(pattern), F.lit(0)), lambda gap, match:
+                        F.concat(gap, F.repeat(F.lit(" "), F.coalesce(F.length(match), F.lit(0)))))
+    return F.when(run.rlike(pattern), F.array_join(pieces, "")).otherwise(run)
+
+
 def entropy_scans(classes: tuple[CharacterClass, ...] = CLASSES,
                   allowed: tuple[str, ...] = ALLOWED) -> tuple[Scan, ...]:
     def scan(place: int, cls: CharacterClass) -> Scan:
         def parts(run: Column) -> Column:
-            found = _found(run, f"{_characters(cls)}{{{cls.window},}}", lambda s: _entropy_parts(s, cls, classes[:place]))
-            return F.when(~run.rlike("|".join(f"(?:{p})" for p in allowed)), found)
+            return _found(_blanked(run, allowed), f"{_characters(cls)}{{{cls.window},}}",
+                          lambda s: _entropy_parts(s, cls, classes[:place]))
 
         return Scan(cls.kind, RUN, RUN, parts)
 
