@@ -134,6 +134,15 @@ def test_conversations_in_reply_order(spark):
     assert len(out) == len(rows) and parse_quotes(None) == ("", [])
 
 
+def test_repeated_texts_are_answered_where_last_said(spark):
+    # Made-up chats: every third turn says "Yes", and the turn after it answers that one.
+    rows = [(conv, i, "a", ("Yes", f"> Yes\nanswer {i}", f"other {i}")[i % 3]) for conv in ("c", "d") for i in range(60)]
+    rows += [("e", 0, "a", "Yes"), ("e", 1, "b", "> Yes\nYes"), ("e", 2, "a", "> Yes\nFine")]
+    out = reply_ordered(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")).collect()
+    assert {(r.conv_id, r.turn): r.reply_to for r in out} == \
+        {(conv, i): i - 1 if conv == "e" and i or conv != "e" and i % 3 == 1 else None for conv, i, _, _ in rows}
+
+
 def test_long_chains_of_answers(spark):
     rows = [(1, i, "a", f"> message {i - 1}\nmessage {i}") for i in range(70)]
     out = reply_ordered(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()

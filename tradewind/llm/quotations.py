@@ -2,8 +2,9 @@
 
 Replies repeat what they answer in lines that start with '>', once more for
 every reply in between.  Each quoted passage is looked up by its hash among
-what earlier messages of the conversation said themselves; the message quoted
-at the lowest level is the one answered.  Messages that hang together by
+what earlier messages of the conversation said themselves; where several said
+it, the latest of them counts.  The message quoted at the lowest level is the
+one answered.  Messages that hang together by
 answers form a thread, and the quotes are left out of their texts.
 """
 
@@ -17,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.prefix import with_last_before
 from tradewind.session import new_run_dir
 
 _MARKS = re.compile(r"\s*(?:>\s?)+")
@@ -74,10 +76,11 @@ def _parsed(texts: pa.Array) -> pa.Array:
 def _answers(parsed: DataFrame) -> DataFrame:
     """(conv_id, turn, reply_to): the turn that each turn with a known quote answers."""
     passages = parsed.select("conv_id", "turn", F.explode("passages").alias("p")).select("conv_id", "turn", "p.*")
-    # A passage belongs to the first turn that says it, so there is one row per passage to join.
-    first = (passages.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("said")))
-    quoted = passages.filter("level > 0").join(first, ["conv_id", "hash"]).filter("said < turn")
-    nearest = F.max(F.struct(-F.col("level"), F.col("length"), F.col("said")))
+    # Quotes come before what their own turn says, so they only find earlier turns.
+    placed = passages.withColumn("said", F.when(F.col("level") == 0, F.col("turn")))
+    quoted = (with_last_before(placed, ["conv_id", "hash"], ["turn", "said"], "said", "earlier")
+              .filter("level > 0 AND earlier IS NOT NULL"))
+    nearest = F.max(F.struct(-F.col("level"), F.col("length"), F.col("earlier").alias("said")))
     return quoted.groupBy("conv_id", "turn").agg(nearest["said"].alias("reply_to"))
 
 
