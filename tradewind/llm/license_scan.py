@@ -123,7 +123,9 @@ def license_matches(docs: DataFrame, names: tuple[Template, ...] = NAMES,
     # A template matches only where its rarest word stands.
     hint = _hint(sorted({pairs[0][0] for pairs in index.values()}))
     counted = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"),
-                          F.when(text.rlike(hint), _words_of(text)).otherwise(F.array().cast("array<string>")).alias("words"))
+                          F.when(text.rlike(hint), _words_of(text)).otherwise(F.array().cast("array<string>")).alias("words"),
+                          F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_hint(rare)), F.lit(0)),
+                                                       _ascii_lower)).alias("held"))
     hits = counted.withColumn("hits", F.filter(
         F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: h["word"].isin(rare)))
 
@@ -134,11 +136,10 @@ def license_matches(docs: DataFrame, names: tuple[Template, ...] = NAMES,
     def found(some: tuple[Template, ...]) -> Column:
         return F.concat(*map(places, some))
 
-    held = F.array_distinct(F.transform("hits", lambda h: h["word"]))
-    shares = [sum(F.when(F.array_contains(held, w), weights[w]).otherwise(0.0) for w, _ in pairs)
+    shares = [sum(F.when(F.array_contains("held", w), weights[w]).otherwise(0.0) for w, _ in pairs)
               / sum(weights[w] for w, _ in pairs) for pairs in index.values()]
     return hits.select("doc_id", "n_words", found(names).alias("named"), found(notices).alias("noticed"),
-                       F.when(F.size("hits") == 0, 0.0).otherwise(F.least(F.lit(1.0), F.greatest(*shares))).alias("score"))
+                       F.when(F.size("held") == 0, 0.0).otherwise(F.least(F.lit(1.0), F.greatest(*shares))).alias("score"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
