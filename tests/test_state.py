@@ -137,8 +137,27 @@ def _replayed(events):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_carts_match_sequential_model(spark, data_root, tables):
     root = os.path.join(data_root, tables)
-    got = {(r.cart_id, r.item_id): (r.quantity, r.price) for r in state.cart_replay(spark, root).collect()}
-    assert got == _cart_model(root)
+    assert _lines(state.cart_replay(spark, root)) == sorted((*key, *line) for key, line in _cart_model(root).items())
+
+
+def _lines(carts):
+    """All rows in order: a line that comes twice shows."""
+    return sorted((r.cart_id, r.item_id, r.quantity, r.price) for r in carts.collect())
+
+
+@pytest.fixture
+def few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_carts_are_the_same_on_every_run(spark, data_root, few_partitions):
+    root = os.path.join(data_root, "sf0.01")
+    want = sorted((*key, *line) for key, line in _cart_model(root).items())
+    for _ in range(5):
+        assert _lines(state.cart_replay(spark, root)) == want
 
 
 def test_busy_cart_lines(spark):

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -26,6 +27,11 @@ def fold_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``step`` receives the rows of one partition as dicts in sorted order and
     yields output dicts matching ``schema``; it must notice key changes
     itself.
+
+    Rows are dealt by a hash of the keys' hash.  Spark can't know that an
+    input is dealt this way already, so it never leaves the shuffle out and
+    never reads it in another order: ``mapInArrow`` doesn't tell Spark that
+    the rows of a key must stay together.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -46,5 +52,5 @@ def fold_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+    ordered = df.repartition(parts, F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
     return ordered.mapInArrow(run, schema).select(*names)

@@ -219,7 +219,9 @@ def replay_carts(events: DataFrame) -> DataFrame:
     A clear drops every line of its cart, so only events after a cart's last
     clear matter; they are found with one aggregate per cart.  Each
     (cart, item) line is then folded on its own from its last fresh start.
+    The events that matter are written once, as three steps read them.
     """
+    spark, folder = events.sparkSession, new_run_dir(events.sparkSession, "cart_replay")
     order = F.struct("ts", "event_id")
     last_clear = (events.filter(F.col("op") == "clear").groupBy("cart_id")
                   .agg(F.max(order).alias("_clear")))
@@ -227,7 +229,10 @@ def replay_carts(events: DataFrame) -> DataFrame:
                    .join(last_clear, "cart_id", "left")
                    .filter(F.col("_clear").isNull() | (order > F.col("_clear")))
                    .select("cart_id", "item_id", "ts", "event_id", "op", "quantity", "price"))
-    return fold_sorted(_from_last_restart(item_events), ["cart_id", "item_id"], ["ts", "event_id"], _cart_step, CART_LINE)
+    item_events.write.parquet(f"{folder}/events")
+    _from_last_restart(spark.read.parquet(f"{folder}/events")).write.parquet(f"{folder}/deciding")
+    return fold_sorted(spark.read.parquet(f"{folder}/deciding"), ["cart_id", "item_id"], ["ts", "event_id"], _cart_step,
+                       CART_LINE)
 
 
 def cart_replay(spark: SparkSession, root: str) -> DataFrame:
