@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tradewind.session import new_run_dir
 
 SLOT_BITS = 24  # of the filter that each task holds: one byte per slot
+_CHUNK = 1 << 16  # slots that are filled together
 _ITEM, _CLASS = 0x80, 0x1F
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -40,22 +41,20 @@ class WordHashes(dict):
         return value
 
 
-def shingle_hashes(text: str | None, size: int, known: WordHashes) -> tuple[list[bytes], int, np.ndarray]:
-    """Lower-case words without ASCII punctuation, words per shingle, and one hash per shingle.
-
-    A text of fewer words than ``size`` is one shingle, one without words has none.
-    """
+def word_hashes(text: str | None, known: WordHashes) -> tuple[list[bytes], np.ndarray]:
+    """The words in lower case without ASCII punctuation, and their hashes."""
     words = (text or "").lower().encode().translate(_SPACED).split()
-    size = min(size, len(words))
-    if not words:
-        return words, 0, np.empty(0, np.uint64)
-    each = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    total = len(words) - size + 1
+    return words, np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def shingle_hashes(each: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each ``size`` consecutive words."""
+    total = max(0, len(each) - size + 1)
     hashes = np.full(total, size, np.uint64)
     for i in range(size):
         hashes = (hashes ^ each[i:i + total]) * _MULTIPLIER
         hashes ^= hashes >> np.uint64(29)
-    return words, size, hashes * _MULTIPLIER
+    return hashes * _MULTIPLIER
 
 
 def size_class(shingles: int) -> int:
@@ -70,28 +69,46 @@ def sketch_width(cls: int, least: float) -> int:
 
 
 def item_shingles(items: DataFrame, size: int, least: float) -> DataFrame:
-    """(item_key, item_id, n_shingles, shingle, slot, class) of all items' distinct shingles.
+    """(item_key, item_id, n_shingles, shingle, words, slot, class) of all items' distinct shingles.
 
+    An item of fewer words than ``size`` is one shingle of ``words`` words.
     ``class`` is null for shingles outside the item's sketch.
     """
-    @F.arrow_udf("array<struct<shingle: binary, slot: int, class: int, n: int>>")
+    @F.arrow_udf("array<struct<shingle: binary, words: int, slot: int, class: int, n: int>>")
     def shingles(texts: pa.Array) -> pa.Array:
         known, out = WordHashes(), []
         for text in texts.to_pylist():
-            words, k, hashes = shingle_hashes(text, size, known)
-            distinct = {b" ".join(words[i:i + k]): int(h) for i, h in enumerate(hashes)}
+            words, each = word_hashes(text, known)
+            k = min(size, len(words))
+            distinct = {b" ".join(words[i:i + k]): int(h) for i, h in enumerate(shingle_hashes(each, k))} if k else {}
             ranked = sorted(distinct.items(), key=lambda item: (item[1], item[0]))
             cls = size_class(len(ranked)) if ranked else 0
             width = sketch_width(cls, least)
-            out.append([{"shingle": s, "slot": h >> (64 - SLOT_BITS), "class": cls if i < width else None,
+            out.append([{"shingle": s, "words": k, "slot": h >> (64 - SLOT_BITS), "class": cls if i < width else None,
                          "n": len(ranked)} for i, (s, h) in enumerate(ranked)])
-        return pa.array(out, pa.list_(pa.struct([("shingle", pa.binary()), ("slot", pa.int32()),
+        return pa.array(out, pa.list_(pa.struct([("shingle", pa.binary()), ("words", pa.int32()), ("slot", pa.int32()),
                                                  ("class", pa.int32()), ("n", pa.int32())])))
 
     return (items.select("item_id", "text").distinct()
             .select(F.xxhash64("item_id", "text").alias("item_key"), "item_id",
                     F.explode(shingles("text")).alias("s"))
-            .select("item_key", "item_id", F.col("s.n").alias("n_shingles"), "s.shingle", "s.slot", "s.class"))
+            .select("item_key", "item_id", F.col("s.n").alias("n_shingles"), "s.shingle", "s.words", "s.slot", "s.class"))
+
+
+def slot_marks(shingles: DataFrame) -> np.ndarray:
+    """One byte for each of the 2**SLOT_BITS slots: 0 without a shingle, else a mark and the least class there plus one."""
+    def chunk(key: tuple, slots: pa.Table) -> pa.Table:
+        marks = np.zeros(_CHUNK, np.uint8)
+        classes = slots.column("class").fill_null(-1).to_numpy()
+        marks[slots.column("slot").to_numpy() % _CHUNK] = _ITEM | (classes + 1).astype(np.uint8)
+        return pa.table({"chunk": pa.array([key[0].as_py()], pa.int32()), "marks": [marks.tobytes()]})
+
+    slots = (shingles.groupBy("slot").agg(F.min("class").alias("class"))
+             .withColumn("chunk", (F.col("slot") / _CHUNK).cast("int")))
+    marks = np.zeros(((1 << SLOT_BITS) // _CHUNK, _CHUNK), np.uint8)
+    for row in slots.groupBy("chunk").applyInArrow(chunk, "chunk int, marks binary").collect():  # 16 MB at most
+        marks[row.chunk] = np.frombuffer(row.marks, np.uint8)
+    return marks.reshape(-1)
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
@@ -100,9 +117,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
 
     Columns: doc_id, text_key (a hash that tells rows of one doc_id apart),
     item_id, n_shingles, n_found and containment.  Case and punctuation don't
-    count.  An item of fewer words than a shingle is found only in a document
-    of the same words; texts without words match nothing.  Repeated rows, of
-    either table, count once; a null doc_id or item_id is kept.
+    count.  An item of fewer words than a shingle is found where its words
+    stand together; leave items out that are too short to tell anything.
+    Texts without words match nothing.  Repeated rows, of either table, count
+    once; a null doc_id or item_id is kept.
 
     Each task holds one filter of 2**SLOT_BITS bytes whatever the number of
     items; shingles that pass it by chance go when they are joined by text.
@@ -111,23 +129,24 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     folder = new_run_dir(spark, "benchmark_matches")
     item_shingles(items, shingle_words, least).write.parquet(f"{folder}/items")
     held = spark.read.parquet(f"{folder}/items")
-    slots = held.groupBy("slot").agg(F.min("class").alias("class")).toPandas()  # 2**SLOT_BITS rows at most
-    marks = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
-    marks[slots["slot"].to_numpy(np.int64)] = _ITEM | (slots["class"].fillna(-1).to_numpy(np.int64) + 1).astype(np.uint8)
-    shared = spark.sparkContext.broadcast(marks)
+    sizes = [row.words for row in held.select("words").distinct().collect()]  # shingle_words of them at most
+    shared = spark.sparkContext.broadcast(slot_marks(held))
 
     @F.arrow_udf("array<binary>")
     def found(texts: pa.Array) -> pa.Array:
         table, known, out = shared.value, WordHashes(), []
         for text in texts:
-            words, k, hashes = shingle_hashes(text.as_py(), shingle_words, known)
-            marked = table[hashes >> np.uint64(64 - SLOT_BITS)]
-            at = np.flatnonzero(marked)
-            classes = marked[at] & _CLASS
-            fits = size_class(max(1, int(len(hashes) / least)))
-            near = len(at) and ((classes > 0) & (classes <= fits + 1)).any()
-            out.append({b" ".join(words[i:i + k]) for i in at} if near else ())
-        return pa.array([list(x) for x in out], pa.list_(pa.binary()))
+            words, each = word_hashes(text.as_py(), known)
+            fits = size_class(max(1, int((len(words) - shingle_words + 1) / least)))
+            shingles, near = set(), False
+            for size in sizes:
+                marked = table[shingle_hashes(each, size) >> np.uint64(64 - SLOT_BITS)]
+                at = np.flatnonzero(marked)
+                classes = marked[at] & _CLASS
+                near = near or bool(len(at) and ((classes > 0) & (classes <= fits + 1)).any())
+                shingles.update(b" ".join(words[i:i + size]) for i in at)
+            out.append(list(shingles) if near else [])
+        return pa.array(out, pa.list_(pa.binary()))
 
     (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(found("text")).alias("shingle"))
      .write.parquet(f"{folder}/found"))
