@@ -21,9 +21,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS = 1 << 14  # of the table of word vectors
+ROWS = 1 << 16  # of the table of word vectors
 WIDTH = 32
 WINDOW = 2  # words on each side that count as beside a word
+LONG = 32  # characters; what is longer isn't one word: text without spaces, a path, a key
+_PIECES = re.compile(r"[^\W\d_]{1,4}|[\d_]+|[^\w]+")
 _AT_ONCE = 1_000_000  # words whose neighbours are summed together
 
 
@@ -44,13 +46,21 @@ class WordRows(dict):
             form = core.lower()
         else:
             form = re.sub(r"(.)\1+", r"\1", "".join(
-                "0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in core[:64]))
+                "0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in core))
         row = self[word] = xxhash.xxh64_intdigest(form) % ROWS
         return row
 
 
-def _rows_of(text: str | None, known: WordRows) -> np.ndarray:
+def words_of(text: str | None) -> list[str]:
+    """The words between white space; in place of a long one its pieces: four letters, or a run of digits or of signs."""
     words = (text or "").split()
+    if max(map(len, words), default=0) > LONG:
+        words = [piece for word in words for piece in (_PIECES.findall(word) if len(word) > LONG else (word,))]
+    return words
+
+
+def _rows_of(text: str | None, known: WordRows) -> np.ndarray:
+    words = words_of(text)
     return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
 
