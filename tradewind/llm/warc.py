@@ -101,7 +101,8 @@ def _page_id(urn: str | None) -> int | None:
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    """``folder`` as a path, or with a scheme, also in Spark's short form ``file:/folder``."""
+    return FileSystem.from_uri(re.sub(r"^(file:)?/(?!/)", "file:///", folder))
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
