@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.operators.prefix import with_last_before
+from tradewind.llm.last_before import with_last_before
 from tradewind.session import new_run_dir
 
 _MARKS = re.compile(r"\s*(?:>\s?)+")
