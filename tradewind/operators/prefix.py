@@ -14,7 +14,6 @@ range-partitioned on (key, order), so a hot key spreads over many slices,
 and each task sums its slice in one vectorized pass.  Only a slice's first
 key can continue from earlier slices, so the correction table has at most
 one row per slice; it is bounded by the slice count and safe to broadcast.
-The last value of a key before each row is found in the same way.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,13 +101,15 @@ def _prior_sums(count: int):
 
 
 def with_prior_sums(df: DataFrame, key: str, order: Sequence[str], values: dict[str, Column],
-                    num_slices: int | None = None) -> DataFrame:
+                    num_slices: int | None = None, path: str | None = None) -> DataFrame:
     """``df`` plus one column per entry of ``values``: its sum over earlier rows of the same key.
 
     ``key`` is a non-null bigint column and (``key``, ``order``) must be a
     total order; the values are integers and a null counts as 0.  Rows with
     no earlier row of their key get 0.  Exact for any key distribution: a
     key holding most of the rows is summed by as many tasks as it spans.
+    The rows are written to the new folder ``path`` with all their columns, so
+    that a caller who names it can read them again.
     """
     spark = df.sparkSession
     slices = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -121,7 +121,7 @@ def with_prior_sums(df: DataFrame, key: str, order: Sequence[str], values: dict[
                 .withColumn("_slice", F.spark_partition_id()))
     out_schema = T.StructType(prepared.schema.fields
                               + [T.StructField(f"_p{j}", T.LongType()) for j in range(len(names))])
-    path = new_run_dir(spark, "prior_sums")
+    path = path or new_run_dir(spark, "prior_sums")
     prepared.mapInArrow(_prior_sums(len(names)), out_schema).write.parquet(path)
     stored = spark.read.parquet(path)
 
@@ -146,60 +146,3 @@ def with_prior_sums(df: DataFrame, key: str, order: Sequence[str], values: dict[
         *[c for c in df.columns],
         *[(F.col(f"_p{j}") + F.coalesce(F.col(f"_o{j}"), F.lit(0).cast("bigint"))).alias(n)
           for j, n in enumerate(names)])
-
-
-def _last_before(keys: Sequence[str], value: str):
-    """Per-slice pass: for every row, the last ``value`` that isn't null among earlier rows of its keys."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = None  # the keys of the row before the batch, and the last value up to it
-        for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            starts = np.zeros(n, dtype=bool)
-            for key in keys:
-                column = batch.column(key)
-                starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-            starts[0] = end is None or end[0] != [batch.column(key)[0] for key in keys]
-            first = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
-            values = batch.column(value)
-            held = np.maximum.accumulate(np.where(values.is_valid().to_numpy(zero_copy_only=False), np.arange(n), -1))
-            before = np.concatenate(([-1], held[:-1]))
-            known = before >= first
-            last = values.take(pa.array(before, mask=~known))
-            if end is not None and not starts[0]:
-                last = pc.if_else(pa.array(~known & ~np.logical_or.accumulate(starts)), end[1], last)
-            end = ([batch.column(key)[n - 1] for key in keys], values[n - 1] if values[n - 1].is_valid else last[n - 1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, last], [*batch.schema.names, "_last"])
-    return run
-
-
-def with_last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str,
-                     num_slices: int | None = None) -> DataFrame:
-    """``df`` plus ``name``: the last ``value`` that isn't null among earlier rows of the same ``keys``.
-
-    Rows are ordered by ``order``, nulls first; ``keys`` hold no nulls and
-    ``value`` never falls within a key.  Null without such a row.  A key
-    holding most of the rows is searched by as many tasks as it spans.
-    """
-    spark = df.sparkSession
-    slices = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    by = [*keys, *order]
-    prepared = (df.repartitionByRange(slices, *by).sortWithinPartitions(*by)
-                .withColumn("_slice", F.spark_partition_id()))
-    out_schema = T.StructType(prepared.schema.fields + [T.StructField("_last", df.schema[value].dataType)])
-    path = new_run_dir(spark, "last_before")
-    prepared.mapInArrow(_last_before(keys, value), out_schema).write.parquet(path)
-    stored = spark.read.parquet(path)
-
-    # Only a slice's first key can continue from earlier slices, whose last keys are known: one row per slice.
-    key = F.struct(*keys)
-    ends = stored.groupBy("_slice").agg(F.min(key).alias("_first"), F.max(F.struct(
-        key.alias("key"), F.coalesce(value, "_last").alias("last"))).alias("_end"))
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (ends.select("_slice", "_first", F.max("_end").over(earlier).alias("_end"))
-               .filter(F.col("_end.key") == F.col("_first"))
-               .select("_slice", F.col("_first").alias("_key"), F.col("_end.last").alias("_carried")))
-    return (stored.join(F.broadcast(carried), "_slice", "left")
-            .withColumn(name, F.coalesce("_last", F.when(key == F.col("_key"), F.col("_carried"))))
-            .select(*df.columns, name))

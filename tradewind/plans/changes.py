@@ -24,8 +24,9 @@ over range slices, so an offer wanted by most orders is never one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,23 +110,25 @@ def _prechecked(requests: DataFrame, lines: DataFrame, contacts: DataFrame) -> D
     return joined.select("purchase_id", "account_id", "contact_id", outcome.alias("outcome"))
 
 
+def _offer_key() -> F.Column:
+    return F.coalesce(F.col("offer_id"), -F.col("line_id"))  # no offer: a line of its own
+
+
 def _demand(lines: DataFrame, offers: DataFrame) -> DataFrame:
     """Per (order, offer): summed demand and the offer's stock; lines without offer use stock 0."""
-    priced = price_lines(lines, offers)
-    offer_key = F.coalesce(F.col("offer_id"), -F.col("line_id"))  # no offer: a line of its own
-    return (priced.groupBy("purchase_id", offer_key.alias("offer_key"))
+    return (price_lines(lines, offers).groupBy("purchase_id", _offer_key().alias("offer_key"))
             .agg(F.sum("quantity").alias("demand"),
                  F.coalesce(F.max("offer_stock"), F.lit(0).cast("bigint")).alias("stock")))
 
 
-def _decide(demand: DataFrame) -> DataFrame:
-    """(purchase_id, accepted) of the orders that can be settled now.
+def _decide(demand: DataFrame, path: str) -> DataFrame:
+    """(purchase_id, accepted) of the orders that can be settled now; the demand is written to ``path``.
 
     An order is accepted if its demand fits behind that of all earlier orders
     still waiting, and rejected if it exceeds what is left for anyone.  The
     first waiting order has nothing before it, so it is always settled.
     """
-    queued = with_prior_sums(demand, "offer_key", ["purchase_id"], {"before": F.col("demand")})
+    queued = with_prior_sums(demand, "offer_key", ["purchase_id"], {"before": F.col("demand")}, path=path)
     return (queued.groupBy("purchase_id")
             .agg(F.bool_and(F.col("before") + F.col("demand") <= F.col("stock")).alias("accepted"),
                  F.bool_or(F.col("demand") > F.col("stock")).alias("rejected"))
@@ -150,19 +153,17 @@ def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str) -> Da
 
     Each round settles all orders whose outcome no longer depends on another
     one and goes on with the rest and the stock that is left.  A round is one
-    pass over the waiting demand, so the rounds get smaller.  An order without
-    demand is accepted.
+    pass over the waiting demand, so the rounds get smaller; when none is
+    left, a round settles nothing.  An order without demand is accepted.
     """
     spark = candidates.sparkSession
-    rounds = 0
-    while True:
-        demand.write.parquet(f"{run_dir}/demand_{rounds}")
-        demand = spark.read.parquet(f"{run_dir}/demand_{rounds}")
-        _decide(demand).write.parquet(f"{run_dir}/decided/round={rounds}")
-        if demand.isEmpty():
+    for number in count():
+        waiting, settled = f"{run_dir}/waiting_{number}", Observation()
+        (_decide(demand, waiting).observe(settled, F.count(F.lit(1)).alias("orders"))
+         .write.parquet(f"{run_dir}/decided/round={number}"))
+        if not settled.get.get("orders"):  # empty if the round had nothing to count
             break
-        demand = _still_waiting(demand, spark.read.parquet(f"{run_dir}/decided/round={rounds}"))
-        rounds += 1
+        demand = _still_waiting(spark.read.parquet(waiting), spark.read.parquet(f"{run_dir}/decided/round={number}"))
     decided = spark.read.parquet(f"{run_dir}/decided").select("purchase_id", "accepted")
     return (candidates.join(decided, "purchase_id", "left")
             .select("purchase_id", F.when(F.coalesce("accepted", F.lit(True)), "accepted")
@@ -171,11 +172,15 @@ def allocate_stock(candidates: DataFrame, demand: DataFrame, run_dir: str) -> Da
 
 def confirm_orders(requests: DataFrame, lines: DataFrame, offers: DataFrame,
                    contacts: DataFrame, run_dir: str) -> DataFrame:
-    """Outcome of each confirmation request (purchase_id, account_id, contact_id)."""
+    """Outcome of each confirmation request (purchase_id, account_id, contact_id).
+
+    What each order asks of each offer is written to the folder ``demand`` in
+    ``run_dir``.
+    """
     checked = _prechecked(requests, lines, contacts)
     candidates = checked.filter(F.col("outcome").isNull()).select("purchase_id")
-    demand = _demand(lines.join(candidates, "purchase_id", "left_semi"), offers)
-    settled = allocate_stock(candidates, demand, run_dir)
+    _demand(lines.join(candidates, "purchase_id", "left_semi"), offers).write.parquet(f"{run_dir}/demand")
+    settled = allocate_stock(candidates, requests.sparkSession.read.parquet(f"{run_dir}/demand"), run_dir)
     return (checked.join(settled, "purchase_id", "left")
             .select("purchase_id", "account_id", "contact_id",
                     F.coalesce(F.col("outcome"),
@@ -183,6 +188,26 @@ def confirm_orders(requests: DataFrame, lines: DataFrame, offers: DataFrame,
                                .otherwise("insufficient_stock")).alias("outcome")))
 
 
+def short_lines(lines: DataFrame, offers: DataFrame, demand: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Lines for which a rejected order found too little stock, with what was left of it for that order.
+
+    ``demand`` is what ``confirm_orders`` wrote.  Only offers that a rejected
+    order asked for are looked at.
+    """
+    rejected = outcomes.filter("outcome = 'insufficient_stock'").select("purchase_id")
+    fates = outcomes.select("purchase_id", (F.col("outcome") == "confirmed").alias("taken"))
+    wanted = demand.join(rejected, "purchase_id", "left_semi").select("offer_key").distinct()
+    queued = with_prior_sums(demand.join(wanted, "offer_key", "left_semi").join(fates, "purchase_id"), "offer_key",
+                             ["purchase_id"], {"used": F.when(F.col("taken"), F.col("demand"))})
+    left = F.col("stock") - F.col("used")
+    short = (queued.filter(~F.col("taken") & (F.col("demand") > left))
+             .select("purchase_id", "offer_key", "demand", left.alias("stock_left")))
+    return (price_lines(lines.join(rejected, "purchase_id", "left_semi"), offers)
+            .withColumn("offer_key", _offer_key()).join(short, ["purchase_id", "offer_key"])
+            .select("purchase_id", "line_id", "product_id", "shop_id", F.col("quantity").alias("requested"),
+                    F.col("demand").alias("requested_by_order"), "stock_left"))
+
+
 def confirmation_requests(purchases: DataFrame) -> DataFrame:
     """Requests replayed from open baskets that name a contact, by the basket's owner."""
     return (purchases.filter((F.col("status") == "basket") & F.col("contact_id").isNotNull())
@@ -210,11 +235,7 @@ def run_confirmation(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     (t.offers.join(used, "offer_id", "left")
      .withColumn("quantity", F.col("quantity") - F.coalesce("_used", F.lit(0).cast("bigint")))
      .drop("_used").write.parquet(f"{out}/offers"))
-    rejected = outcomes.filter(F.col("outcome") == "insufficient_stock").select("purchase_id")
-    (price_lines(t.purchase_lines.join(rejected, "purchase_id", "left_semi"), t.offers)
-     .select("purchase_id", "line_id", "product_id", "shop_id", F.col("quantity").alias("requested"),
-             F.coalesce("offer_stock", F.lit(0).cast("bigint")).alias("stock_before_orders"))
-     .write.parquet(f"{out}/shortages"))
+    short_lines(t.purchase_lines, t.offers, spark.read.parquet(f"{out}/rounds/demand"), outcomes).write.parquet(f"{out}/shortages")
     return {"outcomes": outcomes, "path": out}
 
 
@@ -223,16 +244,22 @@ def order_confirmation(spark: SparkSession, root: str) -> DataFrame:
     return run_confirmation(spark, root)["outcomes"].select("purchase_id", "account_id", "outcome")
 
 
-def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Stock before and after every confirmed line, with its order's total and line count."""
+def stock_ledger(spark: SparkSession, root: str, outcomes: DataFrame | None = None) -> DataFrame:
+    """Stock before and after every confirmed line, with its order's total and line count.
+
+    ``outcomes`` are those of an earlier ``order_confirmation`` over the same
+    tables; without them the orders are confirmed here.
+    """
     t = Tables(spark, root)
     out = new_run_dir(spark, "stock_ledger")
-    (confirm_orders(confirmation_requests(t.purchases), t.purchase_lines, t.offers, t.contacts, f"{out}/rounds")
-     .filter(F.col("outcome") == "confirmed").select("purchase_id").write.parquet(f"{out}/confirmed"))
-    confirmed = spark.read.parquet(f"{out}/confirmed")
+    if outcomes is None:
+        confirm_orders(confirmation_requests(t.purchases), t.purchase_lines, t.offers, t.contacts,
+                       f"{out}/rounds").write.parquet(f"{out}/outcomes")
+        outcomes = spark.read.parquet(f"{out}/outcomes")
+    confirmed = outcomes.filter(F.col("outcome") == "confirmed").select("purchase_id")
     lines = price_lines(t.purchase_lines.join(confirmed, "purchase_id", "left_semi"), t.offers)
     # Lines without an offer are keyed alone; their stock is unknown (null) either way.
-    keyed = lines.withColumn("_offer_key", F.coalesce(F.col("offer_id"), -F.col("line_id")))
+    keyed = lines.withColumn("_offer_key", _offer_key())
     used = with_prior_sums(keyed, "_offer_key", ["purchase_id", "line_id"],
                            {"_used_before": F.col("quantity")})
     totals = lines.groupBy("purchase_id").agg(F.sum("line_total").alias("order_total"),
