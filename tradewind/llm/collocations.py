@@ -1,22 +1,24 @@
 """Phrases whose words stand together more often than their parts would suggest.
 
-Words and the phrases of two and three words that start at each of them are
-counted in two passes.  The first counts words.  The second counts phrases in
-a HAT-trie per task: a shallow trie of word ids whose leaves are hash
-containers.  A container that grows too large bursts into one container per
-following word; when the trie is full, its largest subtrees leave as sorted
-runs.  Runs are merged in ranges of phrases, so that the phrases after one very
-frequent word are spread over many tasks.
-
-A word that is rarer than the rarest wanted phrase can't be part of one.  Tasks
-know the frequent words by a bitmap of fixed size; words that it takes for
-frequent by chance only cost time, as all counts are exact.
+Phrases of one to three words are counted in a HAT-trie per task: a shallow
+trie of word ids whose leaves are hash containers.  A container that grows too
+large bursts into one container per following word; when the trie is full, its
+largest subtrees leave as sorted runs.  Runs are merged per prefix of two words,
+so that the phrases after one very frequent word are spread over many tasks.
+
+Most phrases are rare.  A first pass therefore counts phrases by their hash, in
+a table of fixed size, and the trie takes those only that may be frequent.
+Phrases that share a place with others only cost time, as the trie's counts are
+exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,16 @@ from pyspark.sql.window import Window
 
 from tradewind.session import new_run_dir
 
-FILTER_BITS = 27  # the bitmap of frequent words has 2**27 bits: 16 MB
-_BUCKET = 1 << 15  # bits per row of Spark's bitmap functions
+SLOT_BITS = 28  # phrases are hashed to 2**28 places of 4 bits: 128 MB in a task, and a bitmap of 32 MB
+_MOST = 15  # that a place counts to
+_CHUNK = 1 << 16  # places that are handed on and merged together
 _ID_BITS = 21  # three word ids fit into 63 bits
 _ID = (1 << _ID_BITS) - 1
 _BLOCK = 1 << 20  # bytes of a text that are split into words together
-_AT_ONCE = 1 << 19  # words whose phrases enter the trie together
+_AT_ONCE = 1 << 19  # words whose phrases are counted together
 _BREAK = b"."
 _SIGNS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", _BREAK * 10 + b" ")
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def words_of(text: bytes) -> Iterator[list[bytes]]:
@@ -54,63 +58,94 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             yield lang, text.as_py() or b""
 
 
-def word_counts(texts: DataFrame, held: int = 500_000) -> DataFrame:
-    """(lang, word, n) over all rows of ``texts`` (lang, text as binary); a null word has the sum of its language.
-
-    A task holds about ``held`` distinct words before it hands them on.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = defaultdict(Counter)
-
-        def handed_on() -> Iterator[pa.RecordBatch]:
-            for lang, counter in counts.items():
-                del counter[_BREAK]
-                words = [None, *counter]
-                numbers = [counter.total(), *counter.values()]
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(words), pa.string()),
-                                                  "word": pa.array(words, pa.binary()),
-                                                  "n": pa.array(numbers, pa.int64())})
-            counts.clear()
-
-        for lang, text in _rows(batches):
-            for words in words_of(text):
-                counts[lang].update(words)
-                if sum(map(len, counts.values())) > held:
-                    yield from handed_on()
-        yield from handed_on()
-
-    return (texts.mapInArrow(count, "lang string, word binary, n bigint")
-            .groupBy("lang", "word").agg(F.sum("n").alias("n")))
-
-
-def frequent_bits(words: DataFrame) -> np.ndarray:
-    """A bitmap of 2**FILTER_BITS bits, those of the hashes of ``words`` (word) set."""
-    slot = F.pmod(F.xxhash64("word"), F.lit(1 << FILTER_BITS)) + 1
-    rows = (words.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))).collect()  # 4,096 at most
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in rows:
-        start = (row.bucket - 1) * _BUCKET // 8
-        bits[start:start + _BUCKET // 8] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
 class WordIds(dict):
-    """Ids of frequent words from 1, in the order in which they come; 0 for all others."""
+    """Ids from 1 in the order in which words come; 0 stands between pieces.  ``hashes`` has a hash per id."""
 
-    def __init__(self, bits: np.ndarray):
+    def __init__(self):
         super().__init__({_BREAK: 0})
-        self.bits, self.words = bits, [None]
+        self.words, self.hashes = [None], array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
-        slot = xxhash.xxh64_intdigest(word, 42) & ((1 << FILTER_BITS) - 1)
-        found = self.bits[slot >> 3] >> (slot & 7) & 1
-        if found:
-            self.words.append(word)
-        value = self[word] = len(self.words) - 1 if found else 0
+        value = self[word] = len(self.words)
+        self.words.append(word)
+        self.hashes.append(xxhash.xxh64_intdigest(word))
         return value
 
 
+def lines_of(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[WordIds, dict[str, np.ndarray]]]:
+    """The word ids of many texts at once, joined by language with gaps between texts.
+
+    Ids start anew when there are more than ``held`` words.
+    """
+    ids, lines, words = WordIds(), defaultdict(list), 0
+    for lang, text in _rows(batches):
+        for block in words_of(text):
+            lines[lang].append(np.fromiter(map(ids.__getitem__, block), np.int64, len(block)))
+            words += len(block)
+        lines[lang].append(np.zeros(2, np.int64))
+        if words > _AT_ONCE:
+            yield ids, {lang: np.concatenate(parts) for lang, parts in lines.items()}
+            lines, words = defaultdict(list), 0
+            ids = ids if len(ids) <= held else WordIds()
+    yield ids, {lang: np.concatenate(parts) for lang, parts in lines.items()}
+
+
+def phrases_from(line: np.ndarray, ids: WordIds) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one, two and three words: the place of the one from each word on, and whether there is one."""
+    hashes, size = np.frombuffer(ids.hashes, np.uint64)[line], len(line) - 2
+    place, there, found = np.zeros(size, np.uint64), np.ones(size, bool), []
+    for i in range(3):
+        place, there = (place + hashes[i:i + size]) * _ODD[0], there & (line[i:i + size] != 0)
+        found.append(((place ^ place >> np.uint64(32)) * _ODD[1] >> np.uint64(64 - SLOT_BITS), there))
+    return found
+
+
+def add_counts(table: np.ndarray, places: np.ndarray, n: np.ndarray) -> None:
+    """Add ``n`` to distinct places of a table that holds two of them in each byte."""
+    for shift in (0, 4):
+        here = places & 1 == shift // 4
+        at = places[here] >> 1
+        counts = np.minimum((table[at] >> shift & 15) + n[here], _MOST).astype(np.uint8)
+        table[at] = table[at] & (0xF0 >> shift) | counts << shift
+
+
+def frequent_places(texts: DataFrame, least: int, held: int = 500_000) -> np.ndarray:
+    """A bitmap of 2**SLOT_BITS places, set where phrases occur ``least`` times or more together.
+
+    A higher ``least`` than _MOST sets more places.
+    """
+    least = min(least, _MOST)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << SLOT_BITS - 1, np.uint8)
+        for ids, lines in lines_of(batches, held):
+            for line in lines.values():
+                add_counts(table, *np.unique(np.concatenate([place[there] for place, there in phrases_from(line, ids)])
+                                             .astype(np.int64), return_counts=True))
+        for chunk, pairs in enumerate(table.reshape(-1, _CHUNK // 2)):
+            counts = np.stack([pairs & 15, pairs >> 4], axis=1).reshape(-1)
+            used = np.flatnonzero(counts)
+            if len(used):
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": pa.array([chunk], pa.int32()), "places": [used.astype("<u2").tobytes()],
+                    "counts": [counts[used].tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[batch.column(i).to_pylist() for i in range(3)]))
+        for chunk, parts in groupby(rows, itemgetter(0)):
+            total = np.zeros(_CHUNK, np.int64)
+            for _, places, counts in parts:
+                total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, np.uint8)
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()),
+                                              "bits": [np.packbits(total >= least, bitorder="little").tobytes()]})
+
+    bits = np.zeros(((1 << SLOT_BITS) // _CHUNK, _CHUNK // 8), np.uint8)
+    for row in (texts.mapInArrow(count, "chunk int, places binary, counts binary").repartition("chunk")
+                .sortWithinPartitions("chunk").mapInArrow(merge, "chunk int, bits binary").collect()):  # 32 MB
+        bits[row.chunk] = np.frombuffer(row.bits, np.uint8)
+    return bits.reshape(-1)
+
+
 class PhraseTrie:
     """Counts of phrases under their language and first word.
 
@@ -182,43 +217,32 @@ def sorted_runs(taken: dict[str, list[tuple[int, dict[int, int]]]], words: list)
                                           "n": pa.array(counts[order])})
 
 
-def phrase_runs(texts: DataFrame, bits: np.ndarray, held: int = 1_000_000) -> DataFrame:
-    """(lang, first, second, third, n): counted phrases of frequent words, as sorted runs of each task.
+def phrase_runs(texts: DataFrame, places: np.ndarray, held: int = 500_000) -> DataFrame:
+    """(lang, first, second, third, n): the longest phrase from each word on that may be frequent, counted.
 
-    ``third`` is null where a piece or the run of frequent words ends after
-    two words.  A task holds about ``held`` phrases and as many words.
+    They come as sorted runs of each task, which holds about ``held`` phrases
+    and as many words.  Words beyond the phrase's end are null, and a row
+    without any word has the number of all words.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(bits)  # of fixed size
+    shared = texts.sparkSession.sparkContext.broadcast(places)  # of fixed size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, trie = WordIds(shared.value), PhraseTrie()
-        waiting: dict[str, list[np.ndarray]] = defaultdict(list)
-        gap = np.zeros(2, np.int64)
-
-        def enter() -> None:
-            for lang, parts in waiting.items():
-                first = np.concatenate([*parts, gap])
-                second, third = first[1:-1], first[2:]
-                phrases = first[:-2] << (2 * _ID_BITS) | second << _ID_BITS | np.where(second == 0, 0, third)
-                trie.add(lang, *np.unique(phrases[(first[:-2] != 0) & (second != 0)], return_counts=True))
-            waiting.clear()
-
-        words = 0
-        for lang, text in _rows(batches):
-            for block in words_of(text):
-                waiting[lang].append(np.fromiter(map(ids.__getitem__, block), np.int64, len(block)))
-                words += len(block)
-            waiting[lang].append(gap)
-            if words > _AT_ONCE:
-                enter()
-                words = 0
-                if len(ids) > held:
-                    yield from sorted_runs(trie.take_largest(0), ids.words)
-                    ids = WordIds(shared.value)
-                elif trie.size > held:
-                    yield from sorted_runs(trie.take_largest(held // 2), ids.words)
-        enter()
-        yield from sorted_runs(trie.take_largest(0), ids.words)
+        trie, known = PhraseTrie(), None
+        for ids, lines in lines_of(batches, held):
+            if known is not None and known is not ids:
+                yield from sorted_runs(trie.take_largest(0), known.words)
+            known = ids
+            for lang, line in lines.items():
+                phrases, frequent, total = 0, True, np.count_nonzero(line)
+                for i, (place, there) in enumerate(phrases_from(line, ids)):
+                    marked = shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 != 0
+                    frequent = frequent & there & marked
+                    phrases = phrases << _ID_BITS | np.where(frequent, line[i:len(line) - 2 + i], 0)
+                found, n = np.unique(phrases[phrases != 0], return_counts=True)
+                trie.add(lang, np.append(0, found), np.append(total, n))
+            if trie.size > held:
+                yield from sorted_runs(trie.take_largest(held // 2), ids.words)
+        yield from sorted_runs(trie.take_largest(0), known.words)
 
     return texts.mapInArrow(count, "lang string, first binary, second binary, third binary, n bigint")
 
@@ -232,23 +256,17 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "collocations")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    word_counts(texts).filter(F.col("word").isNull() | (F.col("n") >= least)).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    frequent = words.filter(F.col("word").isNotNull())
-    phrase_runs(texts, frequent_bits(frequent)).write.parquet(f"{folder}/runs")
-    (spark.read.parquet(f"{folder}/runs").repartitionByRange("lang", "first", "second", "third")
+    (phrase_runs(texts, frequent_places(texts, least)).repartition("lang", "first", "second")
      .groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/merged"))
     merged = spark.read.parquet(f"{folder}/merged")
-
-    def phrase(*parts: str) -> Column:
-        return F.concat_ws(" ", *[F.col(p).cast("string") for p in parts]).alias("phrase")
-
-    pairs = merged.groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
-    (frequent.select("lang", phrase("word"), F.lit(1).alias("words"), "n")
-     .union(pairs.select("lang", phrase("first", "second"), F.lit(2), "n"))
-     .union(merged.filter(F.col("third").isNotNull()).select("lang", phrase("first", "second", "third"), F.lit(3), "n"))
-     .filter(F.col("n") >= least).write.parquet(f"{folder}/phrases"))
-    return spark.read.parquet(f"{folder}/phrases"), words.filter(F.col("word").isNull()).select("lang", "n")
+    words = ["first", "second", "third"]
+    for size in (1, 2, 3):
+        used = words[:size]
+        (merged.filter(F.col(used[-1]).isNotNull()).groupBy("lang", *used).agg(F.sum("n").alias("n"))
+         .filter(F.col("n") >= least)
+         .select("lang", F.concat_ws(" ", *[F.col(w).cast("string") for w in used]).alias("phrase"),
+                 F.lit(size).alias("words"), "n").write.mode("append").parquet(f"{folder}/phrases"))
+    return spark.read.parquet(f"{folder}/phrases"), merged.filter("first IS NULL").select("lang", "n")
 
 
 def _cuts(phrase: Column, words: Column) -> Column:

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import connected_components
 from tradewind.llm.vantage import VantageTree, linked_pairs
+from tradewind.operators.components import connected_components
+from tradewind.operators.lookup import join_unique
 from tradewind.session import new_run_dir
 
 HALVES = (0, 32)
@@ -133,8 +134,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     rooted = (distinct.join(roots, distinct.fp == roots.node, "left")
               .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fp", "root", "component_id")
-    return rows.join(groups, "fp").select("doc_id", "text_key", "fp", "root", "component_id")
+    rooted.join(least, "root").select("fp", "root", "component_id").write.parquet(f"{folder}/groups")
+    return join_unique(rows, spark.read.parquet(f"{folder}/groups"), ["fp"]).select("doc_id", "text_key", "fp", "root", "component_id")
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -156,9 +157,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     near_duplicate_groups(docs, shingle_words, max_bits).write.parquet(folder)
     rows = spark.read.parquet(folder)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    first = rows.groupBy("root").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
-    # Only groups of several rows have anything to remove.
-    copies = rows.join(first.filter("n > 1"), "root")
+    (rows.groupBy("root").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
+     .filter("n > 1").write.parquet(f"{folder}_first"))  # only groups of several rows have anything to remove
+    copies = join_unique(rows, spark.read.parquet(f"{folder}_first"), ["root"])
     removed = copies.filter(order != F.col("first")).select("doc_id", "text_key").distinct()
     repeated = (copies.filter(order == F.col("first")).groupBy("doc_id", "text_key").count()
                 .filter("count > 1").select("doc_id", "text_key"))

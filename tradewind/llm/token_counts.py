@@ -2,8 +2,9 @@
 
 The cache is a Parquet folder of (tokenizer, content, n_tokens), where
 ``tokenizer`` and ``content`` are SHA-256 digests of the vocabulary file and of
-the text.  A run joins its texts to the cache, encodes each text that is not
-there once, however many rows have it, and appends the new counts.  A new
+the text.  A run joins the digests of its texts to the cache, encodes each text
+that is not there once, however many rows have it, and appends the new counts.
+Only texts that must be encoded are moved.  A new
 vocabulary file has a new digest, so old counts never answer for it.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.bpe import codec, default_vocabulary, read_definition
+from tradewind.operators.lookup import join_unique
 from tradewind.session import new_run_dir
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens bigint"
@@ -47,15 +49,20 @@ def with_token_counts(docs: DataFrame, definition: str, cache: str) -> DataFrame
     def tokens(texts: pa.Array) -> pa.Array:
         return pa.array([len(ids) // 4 for ids in codec(definition).encode(texts.to_pylist())], pa.int64())
 
+    folder = new_run_dir(spark, "token_counts")
     text = normalized(F.col("text"))
     content = F.unhex(F.sha2(text, 256))
+    (docs.select("doc_id", content.alias("content"), F.octet_length(text).cast("bigint").alias("n_bytes"))
+     .write.parquet(f"{folder}/digests"))
+    digests = spark.read.parquet(f"{folder}/digests")
+    (digests.select("content").distinct().join(stored_counts(spark, cache, tokenizer), "content", "left_anti")
+     .write.parquet(f"{folder}/missing"))
     missing = (docs.select(content.alias("content"), text.alias("text"))
-               .groupBy("content").agg(F.first("text").alias("text"))
-               .join(stored_counts(spark, cache, tokenizer), "content", "left_anti"))
+               .join(spark.read.parquet(f"{folder}/missing"), "content", "left_semi")
+               .groupBy("content").agg(F.first("text").alias("text")))
     (missing.select(F.lit(tokenizer).alias("tokenizer"), "content", tokens("text").alias("n_tokens"))
      .write.mode("append").parquet(cache))
-    return (docs.select("doc_id", content.alias("content"), F.octet_length(text).cast("bigint").alias("n_bytes"))
-            .join(stored_counts(spark, cache, tokenizer), "content")
+    return (join_unique(digests, stored_counts(spark, cache, tokenizer), ["content"])
             .select("doc_id", "n_bytes", "n_tokens"))
 
 
