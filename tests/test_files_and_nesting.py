@@ -1,27 +1,32 @@
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from tradewind.functions.nesting import flatten_deep, flatten_one_level, leaves_of
+from tradewind.functions.nesting import flatten_one_level, with_leaves
 from tradewind.sources.catalog_files import ingest_catalog_csv, refresh_catalog_json
 
 
-def test_leaves_keep_order_types_and_nulls():
-    assert leaves_of('[["a", "b", "c"], ["d", "e", "f", "h", false], [1, 2, null], []]') == [
-        '"a"', '"b"', '"c"', '"d"', '"e"', '"f"', '"h"', "false", "1", "2", "null"]
-    assert leaves_of('[[["a"], ["b", "c"]], "d", [[[["e"]]]], []]') == ['"a"', '"b"', '"c"', '"d"', '"e"']
-    assert leaves_of(None) is None and leaves_of("not json") is None
+def plain_leaves(value):
+    if isinstance(value, list):
+        return [leaf for item in value for leaf in plain_leaves(item)]
+    return [json.dumps(value, ensure_ascii=False, separators=(",", ":"))]
 
 
-def test_flatten_columns(spark):
-    df = spark.createDataFrame([(1, [[1, 2], [], [None, 3]], '[1,[2,[3,[]]],null]'),
-                                (2, [[4], None], '[]')],
-                               "id bigint, nested array<array<bigint>>, ragged string")
-    rows = {r.id: r for r in df.select("id", flatten_one_level(F.col("nested")).alias("one"),
-                                       flatten_deep(F.col("ragged")).alias("deep")).collect()}
-    assert rows[1].one == [1, 2, None, 3] and rows[1].deep == ["1", "2", "3", "null"]
-    assert rows[2].one is None and rows[2].deep == []
+def test_leaves_keep_order_types_and_nulls(spark):
+    texts = ['[["a", "b", "c"], ["d", "e", "f", "h", false], [1, 2, null], []]', '[[["a"], ["b", "c"]], "d", [[[["e"]]]], []]',
+             '["[[[", "]", "\\"[", "\\\\", [["é, \\u00e9"]], {"k": [1, [2]]}]', "[]", "[[], [[]]]", "7", "null", '[1.5, -3, true, "1"]']
+    rows = with_leaves(spark.createDataFrame([(t,) for t in [*texts, None, "not json", "[1", ""]], "ragged string"), "ragged")
+    assert {r.ragged: r.leaves for r in rows.collect()} == {t: plain_leaves(json.loads(t)) for t in texts} | {
+        None: None, "not json": None, "[1": None, "": None}
+    assert "Python" not in rows._jdf.queryExecution().toString()
+
+
+def test_flatten_one_level(spark):
+    df = spark.createDataFrame([(1, [[1, 2], [], [None, 3]]), (2, [[4], None])], "id bigint, nested array<array<bigint>>")
+    assert {r.id: r.one for r in df.select("id", flatten_one_level(F.col("nested")).alias("one")).collect()} == {
+        1: [1, 2, None, 3], 2: None}
 
 
 # Catalog rows made up for the test, with a bad price, a bad date and an unpadded date.

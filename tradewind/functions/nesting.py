@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def flatten_one_level(nested: Column) -> Column:
@@ -19,28 +17,39 @@ def flatten_one_level(nested: Column) -> Column:
     return F.when(F.exists(nested, lambda inner: inner.isNull()), F.lit(None)).otherwise(F.flatten(nested))
 
 
-def _leaves(value, out: list) -> None:
-    if isinstance(value, list):
-        for item in value:
-            _leaves(item, out)
-    else:
-        out.append(json.dumps(value, ensure_ascii=False))
+def nesting_depth(text: Column) -> Column:
+    """How many lists of a JSON text stand inside each other at most."""
+    brackets = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, ""), r"[^\[\]]", "")
+
+    def step(seen: Column, bracket: Column) -> Column:
+        now = seen["now"] + F.when(bracket == "[", 1).when(bracket == "]", -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(seen["most"], now).alias("most"))
 
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(F.split(brackets, ""), start, step)["most"]
 
-def leaves_of(text: str | None) -> list[str] | None:
-    """Depth-first leaves of a JSON list as JSON text; empty lists vanish, nulls stay."""
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return None
-    out: list[str] = []
-    _leaves(value, out)
-    return out
 
+def flatten_levels(text: Column, depth: int) -> Column:
+    """The elements of a JSON list after ``depth`` levels of lists are opened, each as JSON text so types stay apart.
+
+    Empty lists vanish and nulls stay, as ``null``.  A value that is no list
+    is its own element; text that isn't JSON gives null.
+    """
+    def opened(values: Column) -> Column:
+        return F.flatten(F.transform(values, lambda v: F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v))))
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def flatten_deep(texts: pd.Series) -> pd.Series:
-    """Leaves of ragged JSON lists at any depth, each as JSON text so types stay apart."""
-    return texts.map(leaves_of)
+    value = F.try_parse_json(text)
+    elements = F.array(value)
+    for _ in range(depth):
+        elements = opened(elements)
+    return F.when(value.isNotNull(), F.transform(elements, lambda v: F.to_json(v)))
+
+
+def with_leaves(rows: DataFrame, column: str, name: str = "leaves") -> DataFrame:
+    """``rows`` plus the leaves of the JSON lists in ``column``, in order and whatever their depth.
+
+    The deepest list of all rows is found first; then one expression opens
+    all levels.
+    """
+    depth = rows.agg(F.max(nesting_depth(F.col(column)))).first()[0] or 0
+    return rows.withColumn(name, flatten_levels(F.col(column), depth))
