@@ -3,7 +3,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tradewind.operators.ordering import with_positions
+from tradewind.operators import ordering
+from tradewind.operators.ordering import page_slice, with_positions
 from tradewind.operators.prefix import with_prior_sums
 
 
@@ -52,3 +53,17 @@ def test_positions_are_dense_and_ordered(spark):
     got = with_positions(df, [F.col("g"), F.col("i")], num_slices=5).collect()
     assert sorted(r.position for r in got) == list(range(1, 51))
     assert [(r.g, r.i) for r in sorted(got, key=lambda r: r.position)] == sorted((i % 3, i) for i in range(50))
+
+
+def test_page_slices(spark, monkeypatch):
+    """Pages of rows that lie in clusters, many of them at one time, against plain slicing."""
+    monkeypatch.setattr(ordering, "_SLICES", 7)
+    times = [1_000_000] * 300 + [5_000_000 + i // 3 for i in range(300)] + [9_000_000_000 + 977 * i for i in range(400)]
+    rows = spark.range(1000).select(F.element_at(F.array(*map(F.lit, times)), (F.col("id") + 1).cast("int")).alias("t"), "id")
+    rows = rows.select(F.timestamp_micros("t").alias("at"), "id")
+    want = [i for _, i in sorted(((t, i) for i, t in enumerate(times)), reverse=True)]
+    for skip, limit in ((0, 10), (395, 10), (640, 20), (850, 10), (995, 10), (2000, 5)):
+        near, before, total = page_slice(rows, ["at", "id"], skip, limit, enough=60)
+        page = near.orderBy(F.desc("at"), F.desc("id")).offset(before).limit(limit).collect()
+        assert [r.id for r in page] == want[skip:skip + limit] and total == 1000
+        assert near.count() <= 120

@@ -13,7 +13,9 @@ non-deterministic partition ids are evaluated exactly once.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,3 +72,49 @@ def with_group_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     return (ranked.join(starts, list(keys))
             .withColumn(name, F.col("_global") - F.col("_first") + 1)
             .drop("_global", "_first"))
+
+
+_SLICES = 1000  # that a range of values is cut into at a time
+
+
+def _slice_at(rows: DataFrame, keys: Sequence[str], place: int, enough: int) -> tuple[DataFrame, int, int]:
+    """Consecutive rows from about ``place`` (from 0) on, how many rows come before them, and their number."""
+    before, n = 0, 0
+    for key in keys:
+        in_time = rows.schema[key].dataType.typeName() == "timestamp"
+        number = F.unix_micros(key) if in_time else F.col(key)
+        while True:
+            low, high, n = rows.agg(F.min(number), F.max(number), F.count(F.lit(1))).first()
+            if n <= enough:
+                return rows, before, n
+            if low == high:
+                break  # the next key tells these rows apart
+            width = (high - low) // _SLICES + 1
+            counts = sorted(rows.groupBy(F.floor((F.lit(high) - number) / width).alias("slice")).count().collect())
+            ends = [0, *accumulate(row["count"] for row in counts)]
+            first = bisect_right(ends, place - before) - 1
+            last = max(first, bisect_right(ends, ends[first] + enough) - 2)
+            bounds = [high - (counts[last].slice + 1) * width + 1, high - counts[first].slice * width]
+            rows = rows.filter(F.col(key).between(*[F.timestamp_micros(F.lit(b)) if in_time else F.lit(b) for b in bounds]))
+            before += ends[first]
+    return rows, before, n
+
+
+def page_slice(rows: DataFrame, keys: Sequence[str], skip: int, limit: int,
+               enough: int = 10_000) -> tuple[DataFrame, int, int]:
+    """A part of ``rows`` that holds places skip + 1 to skip + limit in descending order of ``keys``.
+
+    Returns it with the number of its rows that come before the page, and the
+    number of all rows.  ``keys`` are timestamps or integers without nulls
+    and tell all rows apart.  Rows are counted in slices of a key's range, and
+    the slice that holds the page is sliced again, until about ``enough`` rows
+    are left: a late page gathers no more rows than an early one.  Filters on
+    stored keys reach the scan.
+    """
+    total, place, start = rows.count(), skip, skip
+    page = rows.limit(0)
+    while place < min(skip + limit, total):
+        part, before, n = _slice_at(rows, keys, place, enough)
+        page, start = (part, before) if place == skip else (page.union(part), start)
+        place = before + n
+    return page, skip - start, total

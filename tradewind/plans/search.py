@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradewind.functions.text import contains_folded, like_folded
-from tradewind.operators.ordering import with_group_positions, with_positions
+from tradewind.operators.ordering import page_slice, with_group_positions, with_positions
 from tradewind.sources.tables import Tables
 
 UTC = dt.timezone.utc
@@ -116,23 +116,25 @@ def _newest_first() -> list[Column]:
     return [F.col("created_at").desc(), F.col("ad_id").desc()]
 
 
+def _page(rows: DataFrame, skip: int, limit: int) -> tuple[DataFrame, int]:
+    """Rows skip+1..skip+limit newest first with their position, and the number of all rows."""
+    near, before, total = page_slice(rows, ["created_at", "ad_id"], skip, limit)
+    position = F.row_number().over(Window.orderBy(*_newest_first())) + skip
+    return near.orderBy(*_newest_first()).offset(before).limit(limit).withColumn("position", position.cast("bigint")), total
+
+
 def slice_with_total(rows: DataFrame, skip: int = 0, limit: int = 100) -> DataFrame:
     """Rows skip+1..skip+limit newest first, each with its position and the total before slicing.
 
     An empty slice gives one row with null columns that still carries the
-    total.  The slice is a distributed top-k; the total is a one-row count
-    joined on a constant key.
+    total.
     """
     if skip < 0:
         raise ValueError("skip must be >= 0")
     if not 1 <= limit <= 1000:
         raise ValueError("limit must be within 1..1000")
-    page = (rows.orderBy(*_newest_first()).offset(skip).limit(limit)
-            .withColumn("position",
-                        (F.row_number().over(Window.orderBy(*_newest_first())) + skip).cast("bigint"))
-            .withColumn("_k", F.lit(1)))
-    total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
-    return total.join(page, "_k", "left").drop("_k")
+    page, total = _page(rows, skip, limit)
+    return rows.sparkSession.range(1).select(F.lit(total).cast("bigint").alias("total")).join(page, F.lit(True), "left")
 
 
 def ad_page_with_total(spark: SparkSession, root: str, skip: int = 100, limit: int = 50) -> DataFrame:
@@ -156,17 +158,9 @@ def paginate(rows: DataFrame, page: int = 1, per_page: int = 20) -> DataFrame:
     page = max(page, 1)
     if not 1 <= per_page <= 100:
         per_page = 20
-    skip = (page - 1) * per_page
-    sliced = (rows.orderBy(*_newest_first()).offset(skip).limit(per_page)
-              .withColumn("position",
-                        (F.row_number().over(Window.orderBy(*_newest_first())) + skip).cast("bigint"))
-              .withColumn("_k", F.lit(1)))
-    total = (rows.agg(F.count(F.lit(1)).alias("total"))
-             .withColumn("pages", F.ceil(F.col("total") / F.lit(per_page)).cast("bigint"))
-             .withColumn("_k", F.lit(1)))
-    return (sliced.join(total, "_k")
-            .select("*", F.lit(page).cast("bigint").alias("page"),
-                    F.lit(per_page).cast("bigint").alias("per_page")).drop("_k"))
+    sliced, total = _page(rows, (page - 1) * per_page, per_page)
+    return sliced.select("*", *[F.lit(value).cast("bigint").alias(name) for name, value in {
+        "total": total, "pages": -(-total // per_page), "page": page, "per_page": per_page}.items()])
 
 
 def ad_paginate(spark: SparkSession, root: str, page: int = 3, per_page: int = 20) -> DataFrame:
