@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_BUCKETS = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("written", T.LongType())])
+
+
 class EpochStore:
     """Tables versioned by micro-batch epoch under one folder."""
 
@@ -86,6 +89,44 @@ class ClosingStore(EpochStore):
         return super().read_all(table, schema).unionByName(self.read(table, self.epoch, schema))
 
 
+class BucketTable:
+    """A keyed table of ``store`` in buckets of keys, of which an epoch writes only those it changes.
+
+    Each epoch lists which epoch wrote each bucket last, so a bucket that a
+    batch doesn't touch keeps its files, and the work of a batch follows the
+    keys in it.
+    """
+
+    def __init__(self, store: EpochStore, name: str, schema: T.StructType, key: str, buckets: int = 16):
+        self.store, self.name, self.schema, self.buckets = store, name, schema, buckets
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that hold the keys of ``rows``."""
+        return {row.bucket for row in rows.select(self.bucket).distinct().collect()}  # ``buckets`` at most
+
+    def written(self, epoch: int | None) -> dict[int, int]:
+        """For each bucket with rows the epoch that wrote it last, as of ``epoch``."""
+        rows = self.store.read(f"{self.name}_buckets", epoch, _BUCKETS).collect()
+        return {row.bucket: row.written for row in rows}
+
+    def read(self, epoch: int | None, buckets: set[int] | None = None) -> DataFrame:
+        """The table as of ``epoch``, or some of its buckets."""
+        paths = [f"{self.store.path(self.name, written)}/bucket={bucket}" for bucket, written in self.written(epoch).items()
+                 if buckets is None or bucket in buckets]
+        spark = self.store.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def write(self, epoch: int, previous: int | None, buckets: set[int], rows: DataFrame) -> None:
+        """Replace ``buckets`` by ``rows``; the others stay as they were in ``previous``."""
+        path, spark = self.store.path(self.name, epoch), self.store.spark
+        rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        filled = spark.read.schema(T.StructType([*self.schema, _BUCKETS["bucket"]])).parquet(path).select("bucket").distinct()
+        written = {b: e for b, e in self.written(previous).items() if b not in buckets}
+        written |= {row.bucket: epoch for row in filled.collect()}
+        self.store.write(f"{self.name}_buckets", epoch, spark.createDataFrame(list(written.items()), _BUCKETS))
+
+
 def run_available_now(source: DataFrame, handler: Callable[[DataFrame, int], None],
                       checkpoint: str) -> None:
     """Process everything available in ``source`` with ``handler`` and stop.

@@ -14,7 +14,7 @@ from tradewind.plans.price_lists import import_price_lists
 from tradewind.sources.api import PERSON_FIELDS, extract_records
 from tradewind.sources.price_lists import parse_price_lists
 from tradewind.sources.tables import SCHEMAS, read_table
-from tradewind.streaming.engine import EpochStore, file_stream, run_available_now
+from tradewind.streaming.engine import BucketTable, EpochStore, file_stream, run_available_now
 
 PEOPLE = T.StructType([T.StructField("id", T.LongType())]
                       + [T.StructField(f, T.StringType()) for f in PERSON_FIELDS]
@@ -33,11 +33,12 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class RecordUpsertStream:
-    """Person records from API responses, upserted by id as they land."""
+    """Person records from API responses, upserted by id as they land; only buckets with new records are written."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.store = EpochStore(spark, f"{work_dir}/tables")
+        self.people = BucketTable(self.store, "people", PEOPLE, "id")
         self.checkpoint = f"{work_dir}/checkpoint"
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
@@ -48,7 +49,8 @@ class RecordUpsertStream:
         newest = (records.groupBy("id")
                   .agg(F.max(F.struct("received_at", "file_id", *PERSON_FIELDS)).alias("r"))
                   .select("id", "r.*"))
-        people = store.read("people", prev, PEOPLE)
+        touched = self.people.buckets_of(newest)
+        people = self.people.read(prev, touched)
         now = F.current_timestamp()
         incoming = newest.select(*[F.col(c).alias(f"n_{c}") for c in newest.columns])
         merged = people.join(incoming, people["id"] == incoming["n_id"], "full_outer")
@@ -59,7 +61,7 @@ class RecordUpsertStream:
         cols = [F.when(newer, F.col(f"n_{c}")).otherwise(people[c]).alias(c)
                 for c in ["id", *PERSON_FIELDS, "received_at", "file_id"]]
         written = incoming["n_id"].isNotNull()
-        store.write("people", epoch, merged.select(
+        self.people.write(epoch, prev, touched, merged.select(
             *cols, F.coalesce(people["created_at"], now).alias("created_at"),
             F.when(written, now).otherwise(people["updated_at"]).alias("updated_at")))
         total = responses.count()
@@ -70,7 +72,7 @@ class RecordUpsertStream:
     def run(self, folder: str) -> dict[str, DataFrame]:
         run_available_now(_landed(self.spark, folder), self.handle, self.checkpoint)
         last = self.store.last_committed()
-        return {"people": self.store.read("people", last, PEOPLE),
+        return {"people": self.people.read(last),
                 "stats": self.store.read_all("stats", LOAD_STATS)}
 
 

@@ -9,7 +9,9 @@ passed them: no later on-time row can come before a released one.  When
 the input ends, ``finish`` releases the rest.
 
 State per key stays small: a rate-limit key keeps at most ``limit``
-allowed timestamps of the last period; a cart keeps its current lines.
+allowed timestamps of the last period; a cart keeps its current lines.  Both
+are kept in buckets of keys, and a batch reads and writes only the buckets of
+the keys that it releases rows of.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from tradewind.operators.prefix import with_prior_max
 from tradewind.operators.sequential import fold_sorted
 from tradewind.plans.state import CART_LINE, limit_key, limit_params
 from tradewind.sources.tables import SCHEMAS
-from tradewind.streaming.engine import ClosingStore, EpochStore, file_stream, run_available_now
+from tradewind.streaming.engine import BucketTable, ClosingStore, EpochStore, file_stream, run_available_now
 
 TEN_MINUTES = 600_000_000  # microseconds
 
@@ -131,7 +133,9 @@ class RateLimitStream:
                                 .select(*PENDING_REQ.fieldNames())))
         ready = F.lit(True) if finish or new_max is None else F.col("t") < F.lit(new_max - self.tolerance)
         released = pending.filter(ready)
-        window = store.read("window", prev, WINDOW)
+        windows = BucketTable(store, "window", WINDOW, "limit_key")
+        touched = windows.buckets_of(released)
+        window = windows.read(prev, touched)
         keys = released.select("limit_key").distinct()
         state_rows = window.join(keys, "limit_key", "left_semi").select(
             F.lit(0).alias("kind"), "limit_key", F.lit(None).cast("bigint").alias("request_id"), "t",
@@ -148,7 +152,7 @@ class RateLimitStream:
                       .unionByName(folded.filter(F.col("kind") == 0).select("limit_key", "t")))
         store.write("out", epoch, dropped.unionByName(free).unionByName(decided))
         store.write("pending", epoch, pending.filter(~ready))
-        store.write("window", epoch, new_window)
+        windows.write(epoch, prev, touched, new_window)
         store.write("meta", epoch, self.spark.createDataFrame([(new_max,)], META))
         store.commit(epoch)
 
@@ -217,7 +221,7 @@ def _cart_fold_step(rows: Iterator[dict]) -> Iterator[dict]:
 
 
 class CartStream:
-    """Carts kept from the cart-event stream; the cart table is replaced per touched cart."""
+    """Carts kept from the cart-event stream; a batch writes only the buckets of the carts that it changes."""
 
     def __init__(self, spark: SparkSession, work_dir: str, tolerance: int = TEN_MINUTES):
         self.spark, self.tolerance = spark, tolerance
@@ -239,7 +243,9 @@ class CartStream:
                    .unionByName(flagged.filter(~F.col("late")).select(*PENDING_EVENT.fieldNames())))
         ready = F.lit(True) if finish or new_max is None else F.col("t") < F.lit(new_max - self.tolerance)
         released = pending.filter(ready)
-        carts = store.read("carts", prev, CART_LINE)
+        table = BucketTable(store, "carts", CART_LINE, "cart_id")
+        buckets = table.buckets_of(released)
+        carts = table.read(prev, buckets)
         touched = released.select("cart_id").distinct()
         state_rows = carts.join(touched, "cart_id", "left_semi").select(
             F.lit(0).alias("kind"), "cart_id", F.lit(None).cast("bigint").alias("event_id"),
@@ -251,7 +257,7 @@ class CartStream:
                              _cart_fold_step, CART_LINE)
         store.write("fold", epoch, folded)
         new_lines = self.spark.read.schema(CART_LINE).parquet(store.path("fold", epoch))
-        store.write("carts", epoch, carts.join(touched, "cart_id", "left_anti").unionByName(new_lines))
+        table.write(epoch, prev, buckets, carts.join(touched, "cart_id", "left_anti").unionByName(new_lines))
         store.write("late", epoch, late)
         store.write("pending", epoch, pending.filter(~ready))
         store.write("meta", epoch, self.spark.createDataFrame([(new_max,)], META))
@@ -268,7 +274,7 @@ class CartStream:
         last = store.epoch if finish else store.last_committed()
         late = (store.read_all("late", LATE_COUNTS).groupBy("cart_id")
                 .agg(F.sum("late_events").alias("late_events")))
-        return {"carts": store.read("carts", last, CART_LINE), "late": late}
+        return {"carts": BucketTable(store, "carts", CART_LINE, "cart_id").read(last), "late": late}
 
 
 def cart_replay_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
