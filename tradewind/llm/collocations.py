@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from tradewind.session import new_run_dir
 
-SLOT_BITS = 28  # phrases are hashed to 2**28 places of 4 bits: 128 MB in a task, and a bitmap of 32 MB
+SLOT_BITS = 27  # phrases are hashed to 2**27 places of 4 bits: 64 MB in a task, and a bitmap of 16 MB
 _MOST = 15  # that a place counts to
 _CHUNK = 1 << 16  # places that are handed on and merged together
 _ID_BITS = 21  # three word ids fit into 63 bits
@@ -141,7 +141,7 @@ def frequent_places(texts: DataFrame, least: int, held: int = 500_000) -> np.nda
 
     bits = np.zeros(((1 << SLOT_BITS) // _CHUNK, _CHUNK // 8), np.uint8)
     for row in (texts.mapInArrow(count, "chunk int, places binary, counts binary").repartition("chunk")
-                .sortWithinPartitions("chunk").mapInArrow(merge, "chunk int, bits binary").collect()):  # 32 MB
+                .sortWithinPartitions("chunk").mapInArrow(merge, "chunk int, bits binary").collect()):  # 16 MB
         bits[row.chunk] = np.frombuffer(row.bits, np.uint8)
     return bits.reshape(-1)
 
@@ -217,11 +217,11 @@ def sorted_runs(taken: dict[str, list[tuple[int, dict[int, int]]]], words: list)
                                           "n": pa.array(counts[order])})
 
 
-def phrase_runs(texts: DataFrame, places: np.ndarray, held: int = 500_000) -> DataFrame:
+def phrase_runs(texts: DataFrame, places: np.ndarray, held: int = 500_000, most: int = 1_200_000) -> DataFrame:
     """(lang, first, second, third, n): the longest phrase from each word on that may be frequent, counted.
 
-    They come as sorted runs of each task, which holds about ``held`` phrases
-    and as many words.  Words beyond the phrase's end are null, and a row
+    They come as sorted runs of each task, which holds about ``held`` words and
+    ``most`` phrases.  Words beyond the phrase's end are null, and a row
     without any word has the number of all words.
     """
     shared = texts.sparkSession.sparkContext.broadcast(places)  # of fixed size
@@ -240,8 +240,8 @@ def phrase_runs(texts: DataFrame, places: np.ndarray, held: int = 500_000) -> Da
                     phrases = phrases << _ID_BITS | np.where(frequent, line[i:len(line) - 2 + i], 0)
                 found, n = np.unique(phrases[phrases != 0], return_counts=True)
                 trie.add(lang, np.append(0, found), np.append(total, n))
-            if trie.size > held:
-                yield from sorted_runs(trie.take_largest(held // 2), ids.words)
+            if trie.size > most:
+                yield from sorted_runs(trie.take_largest(most // 2), ids.words)
         yield from sorted_runs(trie.take_largest(0), known.words)
 
     return texts.mapInArrow(count, "lang string, first binary, second binary, third binary, n bigint")
