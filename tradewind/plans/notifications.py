@@ -115,7 +115,8 @@ def signup_messages(requests: DataFrame) -> DataFrame:
         F.lit(SIGNUP_SUBJECT).alias("subject"), F.lit(None).cast("bigint").alias("order_id"),
         F.lit(None).cast("bigint").alias("order_total"), token.alias("token"),
         F.col("ts").alias("timestamp"),
-        F.concat(F.lit("Для подтверждения регистрации используйте токен: "), token).alias("message"))
+        F.concat(F.lit("Ваш код: "), token, F.lit(
+            ". Введите его в магазине, чтобы открыть счёт. Письмо пришло по ошибке? Просто удалите его.")).alias("message"))
 
 
 def as_outbox(order_rows: DataFrame, key: F.Column | None = None) -> DataFrame:

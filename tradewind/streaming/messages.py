@@ -4,9 +4,10 @@ Sign-up requests that give an email become sign-up confirmation messages.
 A request to the order endpoint by an account is an order-confirmation
 event: it becomes a message about that account's newest order with status
 'new' as the purchases table stands when the batch runs (a stream-static
-join); an account without such an order is counted as a failure.  Messages
-carry the id of their event, and a batch that runs again replaces its own
-part of the outbox, so every event has one message.
+join), and only those orders are priced and written out.  An account
+without such an order is counted as a failure.  Messages carry the id of
+their event, and a batch that runs again replaces its own part of the
+outbox, so every event has one message.
 """
 
 from __future__ import annotations
@@ -37,10 +38,11 @@ class NotificationStream:
                   .select("request_id", "account_id"))
         newest = (t.purchases.filter(F.col("status") == "new").groupBy("account_id")
                   .agg(F.max(F.struct("dt", "purchase_id")).purchase_id.alias("purchase_id")))
-        matched = events.join(newest, "account_id", "left")
+        self.store.write("matched", epoch, events.join(newest, "account_id", "left"))
+        matched = self.spark.read.parquet(self.store.path("matched", epoch))
         wanted = matched.filter(F.col("purchase_id").isNotNull()).select("request_id", "purchase_id")
-        messages = (order_messages(t.purchases, t.purchase_lines, t.offers, t.products, t.accounts)
-                    .join(wanted, "purchase_id"))
+        orders, lines = (table.join(wanted, "purchase_id", "left_semi") for table in (t.purchases, t.purchase_lines))
+        messages = order_messages(orders, lines, t.offers, t.products, t.accounts).join(wanted, "purchase_id")
         orders = as_outbox(messages, F.concat(F.lit("order-event:"), F.col("request_id").cast("string")))
         self.store.write("signups", epoch, signups)
         self.store.write("orders", epoch, orders)
