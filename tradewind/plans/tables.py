@@ -37,7 +37,7 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame, database: str =
     """Create ``database.name`` if absent (or drop and recreate it with ``reset``) and load ``rows``.
 
     A new table is loaded under another name and renamed when the load has
-    finished.  Without ``reset`` an existing table keeps its rows, and the new
+    finished; the old one is dropped last, and comes back if the renaming fails.  Without ``reset`` an existing table keeps its rows, and the new
     ones are appended in one commit.
     """
     ensure_database(spark, database)
@@ -45,15 +45,25 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame, database: str =
     if not reset and spark.catalog.tableExists(f"{database}.{name}"):
         rows.select(*columns).write.insertInto(f"{database}.{name}")
         return
-    live, staging = f"{database}.{name}", f"{database}.{name}__loading_{uuid.uuid4().hex[:12]}"
+    live, run = f"{database}.{name}", uuid.uuid4().hex[:12]
+    staging, replaced = f"{live}__loading_{run}", f"{live}__replaced_{run}"
     spark.sql(f"CREATE TABLE {staging} ({_ddl(name)}) USING parquet")
     try:
         rows.select(*columns).write.insertInto(staging)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")  # only the staging table this call made
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {live}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
+    exists = spark.catalog.tableExists(live)
+    if exists:
+        spark.sql(f"ALTER TABLE {live} RENAME TO {replaced}")
+    try:
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
+    except Exception:
+        if exists:
+            spark.sql(f"ALTER TABLE {replaced} RENAME TO {live}")
+        raise
+    if exists:
+        spark.sql(f"DROP TABLE {replaced}")
 
 
 def catalog_table_load(spark: SparkSession, root: str, tables=MARKETPLACE_TABLES,
