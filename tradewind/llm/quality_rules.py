@@ -207,5 +207,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that a rule rejects, all columns as they are."""
+    """``docs`` without the rows that a rule rejects, all columns as they are.
+
+    Null and empty texts have fewer words than the fixed rules ask for, so they go.
+    """
     return with_verdict(docs, fit_rules(docs, labels)).filter("kept").select("doc.*")
