@@ -2,8 +2,8 @@
 
 Two kinds of steps alternate until nothing changes: every node's larger
 neighbours are re-linked to the smallest node it knows, then every node and
-its smaller neighbours are.  Each step is a grouped minimum and a join that
-spreads the links of one node, and the number of rounds grows with the
+its smaller neighbours are.  Each step is a grouped minimum and a join, whose
+large keys adaptive execution splits, and the number of rounds grows with the
 logarithm of the longest path.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.operators.lookup import join_unique
 from tradewind.session import new_run_dir
 
 
@@ -22,13 +21,13 @@ def _larger_to_least(links: DataFrame) -> DataFrame:
     upward = links.select(F.col("b").alias("node"), F.col("a").alias("larger"))
     alone = upward.select("node", F.col("node").alias("least"))  # a node without a smaller neighbour stays the least
     least = smallest.union(alone).groupBy("node").agg(F.min("least").alias("least"))
-    return join_unique(upward, least, ["node"]).select(F.col("larger").alias("a"), F.col("least").alias("b"))
+    return upward.join(least, "node").select(F.col("larger").alias("a"), F.col("least").alias("b"))
 
 
 def _smaller_to_least(links: DataFrame) -> DataFrame:
     """``links`` (a, b), a > b: a node's smaller neighbours, and the node, move to the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = (join_unique(links, least, ["a"]).filter(F.col("b") != F.col("least"))
+    moved = (links.join(least, "a").filter(F.col("b") != F.col("least"))
              .select(F.col("b").alias("a"), F.col("least").alias("b")))
     return moved.union(least).distinct()
 
@@ -41,18 +40,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     folder = new_run_dir(spark, "components")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     current = (links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                .distinct())
     seen, step = None, 0
     while True:
-        current = stored(current, str(step))
+        current.write.parquet(f"{folder}/{step}")
+        current = spark.read.parquet(f"{folder}/{step}")
         state = tuple(current.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == seen:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         seen, step = state, step + 1
-        current = _smaller_to_least(stored(_larger_to_least(current).distinct(), f"{step}_raised"))
+        current = _smaller_to_least(_larger_to_least(current))
