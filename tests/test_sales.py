@@ -56,3 +56,12 @@ def test_pairs_of_large_orders_are_counted_once(spark):
     items = spark.createDataFrame([(o, p) for o, products in orders.items() for p in products], "purchase_id long, product_id long")
     for part_size in (1, 7, 100):
         assert {(r.a, r.b): r.n for r in sales.pair_counts(items, part_size).collect()} == want
+
+
+def test_tasks_follow_the_number_of_pairs(spark, data_root, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 100)
+    root, partitions = os.path.join(data_root, "sf0.001"), spark.conf.get("spark.sql.shuffle.partitions")
+    best = sales.bought_together(spark, root)
+    assert len(best.inputFiles()) > 2 * int(partitions)
+    assert_same(best, sales.BOUGHT_TOGETHER_SQL, root)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradewind.operators.pricing import first_offer, price_lines
+from tradewind.session import new_run_dir, with_partitions
 from tradewind.sources.tables import Tables
 
 NOT_ORDERED = ("basket", "canceled")  # purchases that are no orders
@@ -62,6 +63,7 @@ FROM sales s LEFT JOIN categories c USING (category_id)
 # ---------------------------------------------------------------- bought_together
 
 PART_SIZE = 100  # products of an order that are paired with each other by one task at least
+ROWS_PER_TASK = 500_000  # order lines or pairs; a task holds about 400 bytes for each
 
 
 def pair_counts(items: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
@@ -89,24 +91,37 @@ def pair_counts(items: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
             .groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("n")))
 
 
+def pair_tasks(items: DataFrame) -> int:
+    """The number of tasks that keeps each at about ROWS_PER_TASK pairs of products."""
+    held = items.groupBy("purchase_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = held.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
+    return int(pairs or 0) // ROWS_PER_TASK + 1
+
+
 def bought_together(spark: SparkSession, root: str, partners: int = 5) -> DataFrame:
     """For every product the ``partners`` others that share most orders with it, the most frequent first.
 
     Each pair is counted once and then seen from both sides.  Spark cuts the
-    ranking to ``partners`` rows per product before it moves them.
+    ranking to ``partners`` rows per product before it moves them.  Orders hold
+    many more pairs than lines, so the pairs set the number of tasks; the
+    products of the orders are written once to count them first.
     """
-    t = Tables(spark, root)
-    items = (t.purchase_lines.join(placed_orders(t.purchases), "purchase_id", "left_semi")
-             .join(t.products, "product_id", "left_semi").select("purchase_id", "product_id").distinct())
+    out = new_run_dir(spark, "bought_together")
+    by_lines = with_partitions(spark, Tables(spark, root).purchase_lines.count() // ROWS_PER_TASK + 1)
+    t = Tables(by_lines, root)
+    (t.purchase_lines.join(placed_orders(t.purchases), "purchase_id", "left_semi")
+     .join(t.products, "product_id", "left_semi").select("purchase_id", "product_id").distinct().write.parquet(f"{out}/items"))
+    items = with_partitions(spark, pair_tasks(by_lines.read.parquet(f"{out}/items"))).read.parquet(f"{out}/items")
     held_by = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     sides = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_id")),
                               F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_id"))))
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_id"))
     best = (pair_counts(items).select(sides.alias("side"), F.col("n").alias("orders_together"))
             .select("side.*", "orders_together").withColumn("rank", rank).filter(F.col("rank") <= partners))
-    return (best.join(held_by, "product_id")
-            .select("product_id", F.col("rank").cast("bigint").alias("rank"), "other_id", "orders_together",
-                    (F.col("orders_together") / F.col("orders")).alias("share")))
+    (best.join(held_by, "product_id")
+     .select("product_id", F.col("rank").cast("bigint").alias("rank"), "other_id", "orders_together",
+             (F.col("orders_together") / F.col("orders")).alias("share")).write.parquet(f"{out}/partners"))
+    return spark.read.parquet(f"{out}/partners")
 
 
 BOUGHT_TOGETHER_SQL = """
