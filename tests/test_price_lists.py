@@ -1,12 +1,13 @@
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tradewind.plans import price_lists as pl
-from tradewind.sources.price_lists import parse_price_list, parse_price_lists
+from tradewind.sources.price_lists import landed_price_lists, parse_price_list, parse_price_lists
 from tradewind.sources.tables import Tables
 from tests.compare import assert_same
 
@@ -154,3 +155,17 @@ def test_goods_without_name_are_imported(spark, data_root):
     offers = result["offers"].filter(F.col("shop_id") == shop_id).collect()
     assert count == 3 and sorted(o.external_id for o in offers) == [1, 2, 3]
     assert len({o.product_id for o in offers}) == 2
+
+
+def test_import_leaves_offers_in_place_and_writes_products_once(spark, data_root, tmp_path):
+    t, threshold = Tables(spark, os.path.join(data_root, "sf0.001")), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    feeds = parse_price_lists(landed_price_lists(t.landed_files)).filter("accepted")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent around
+    try:
+        result = pl.import_price_lists(t.shops, t.categories, t.products, t.offers, feeds, str(tmp_path / "products"))
+        plan = result["offers"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan) and not re.search("SortMergeJoin.*LeftAnti", plan)
+    assert [path.split("/products/")[0] for path in result["products"].inputFiles()][0].endswith(str(tmp_path))
+    assert result["products"].count() >= t.products.count()

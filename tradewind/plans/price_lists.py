@@ -192,11 +192,12 @@ SELECT offer_id, parameter_id, parameter, value FROM last JOIN ids USING (parame
 # ------------------------------------------------------------------ import
 
 def import_price_lists(shops: DataFrame, categories: DataFrame, products: DataFrame,
-                       offers: DataFrame, feeds: DataFrame) -> dict[str, DataFrame]:
+                       offers: DataFrame, feeds: DataFrame, products_path: str | None = None) -> dict[str, DataFrame]:
     """Apply accepted feeds to a catalog; returns the new tables and the per-feed report.
 
     Keys of the result: ``report`` (file_id, shop_id, shop_created,
-    goods_count), ``shops``, ``categories``, ``products``, ``offers``.
+    goods_count), ``shops``, ``categories``, ``products``, ``offers``.  The
+    products are already written, to ``products_path`` when given.
     """
     feeds = feeds.select("file_id", "received_at", "account_id", "shop", "url", "goods_count",
                          "categories", "goods")
@@ -229,8 +230,8 @@ def import_price_lists(shops: DataFrame, categories: DataFrame, products: DataFr
     all_categories = merge_categories(categories, feeds).select("category_id", "name")
     goods = feed_goods(feeds)
     # Written once: the offers below look products up, and the caller publishes them.
-    path = new_run_dir(products.sparkSession, "extended_products")
-    extend_products(products, goods).drop("is_new").write.parquet(path)
+    path = products_path or new_run_dir(products.sparkSession, "extended_products")
+    extend_products(products, goods).drop("is_new").write.mode("overwrite").parquet(path)
     all_products = products.sparkSession.read.parquet(path)
 
     # Offers: the latest feed of each shop replaces that shop's offers.
@@ -251,7 +252,8 @@ def import_price_lists(shops: DataFrame, categories: DataFrame, products: DataFr
                           _max_id(offers, "offer_id"), "offer_id")
     offer_cols = ["offer_id", "product_id", "shop_id", "external_id", "model", "quantity", "price",
                   "price_rrc", "parameters"]
-    kept = offers.join(latest.select("shop_id"), "shop_id", "left_anti").select(*offer_cols)
+    # One id per shop with a feed goes to every task, so the offers stay where they are.
+    kept = offers.join(F.broadcast(latest.select("shop_id")), "shop_id", "left_anti").select(*offer_cols)
     all_offers = kept.unionByName(new_offers.select(*offer_cols))
     return {"report": report, "shops": all_shops, "categories": all_categories,
             "products": all_products, "offers": all_offers}

@@ -114,8 +114,8 @@ class PriceListStream:
         parsed = self.spark.read.parquet(store.path("parsed", epoch))
         catalog = self._catalog(prev)
         result = import_price_lists(catalog["shops"], catalog["categories"], catalog["products"],
-                                    catalog["offers"], parsed.filter("accepted"))
-        for name in CATALOG_TABLES:
+                                    catalog["offers"], parsed.filter("accepted"), store.path("products", epoch))
+        for name in ("shops", "categories", "offers"):  # the products are written
             store.write(name, epoch, result[name])
         report = result["report"].select("file_id", "shop_id")
         out = (parsed.select("file_id", "accepted", "error", "goods_count")
