@@ -151,3 +151,13 @@ def test_long_chains_of_answers(spark):
 
 def test_vocabulary_is_found_by_setting():
     assert os.path.dirname(default_vocabulary()) == os.environ["TOKENIZER_DIR"]
+
+
+def test_cut_characters_decode_to_replacement_marks():
+    bpe = codec(read_definition(default_vocabulary()))
+    texts = ["", "plain words", "two\n\nlines 　 apart", "\U0001f9ff༿ tail"]
+    for ids in bpe.encode(texts):
+        for end in range(0, len(ids) + 1, 4):
+            tokens = np.frombuffer(ids[:end], "<u4").tolist()
+            assert bpe.decode(ids[:end]) == b"".join(bpe.octets[i].as_py() for i in tokens).decode(errors="replace")
+    assert list(map(bpe.decode, bpe.encode(texts))) == texts and bpe.decode(None) == ""

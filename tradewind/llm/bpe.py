@@ -32,6 +32,7 @@ _S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 # A space beside other white space: some token may cross it.
 _TOUCHING = [pair for c in map(chr, range(0x3001)) if c.isspace() for pair in (" " + c, c + " ")]
+_TOUCHING_ASCII = list(filter(str.isascii, _TOUCHING))
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _NEVER = 1 << 62
 LONG_WORD = 128  # bytes; longer words keep their ranks in a heap
@@ -82,8 +83,9 @@ class ByteBpe:
         self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
         longest = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.special = re.compile("(" + "|".join(longest) + ")") if longest else None
-        self.octets = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.added}
-        self.octets |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        octets = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.added}
+        octets |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        self.octets = pa.array(map(octets.get, range(max(octets) + 1)), pa.binary())  # by id
         self.words = dict(self.added)
         self.pieces: dict[str, bytes] = {}
 
@@ -178,7 +180,8 @@ class ByteBpe:
         """The text cut where no token crosses: at added tokens and at single spaces between other characters."""
         for part in self.special.split(text) if self.special else (text,):
             for stretch in (part,) if part in self.added else stretches(part):
-                pieces = _SINGLE_SPACE.split(stretch) if any(map(stretch.__contains__, _TOUCHING)) else stretch.split(" ")
+                touching = _TOUCHING_ASCII if stretch.isascii() else _TOUCHING
+                pieces = _SINGLE_SPACE.split(stretch) if any(map(stretch.__contains__, touching)) else stretch.split(" ")
                 pieces[0] = " " + pieces[0]
                 yield pieces
 
@@ -206,7 +209,11 @@ class ByteBpe:
 
     def decode(self, ids: bytes | None) -> str:
         """The text of packed ids, with U+FFFD for bytes that are no UTF-8."""
-        return b"".join(map(self.octets.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode(errors="replace")
+        if not ids:
+            return ""
+        _, ends, octets = self.octets.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()  # Arrow keeps the tokens joined
+        size = int(np.frombuffer(ends, np.int32)[len(ids) // 4])
+        return str(memoryview(octets)[:size], "utf-8", "replace") if size else ""
 
 
 @lru_cache(maxsize=2)
