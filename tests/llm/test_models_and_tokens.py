@@ -3,13 +3,14 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, sentence
 from tradewind.llm import token_counts, warc
-from tradewind.llm.bpe import codec, default_vocabulary, read_definition, token_digests
+from tradewind.llm.bpe import codec, decoded, default_vocabulary, encode_documents, read_definition, token_digests
 from tradewind.llm.quality_classifier import held_out, quality_scores
 from tradewind.llm.quality_rules import fit_rules, keep_good_documents, quality_verdicts, text_counts
 from tradewind.llm.quotations import parse_quotes, reply_ordered
@@ -36,6 +37,20 @@ def test_tokens_equal_the_library(spark, tmp_path, library):
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_digests_encode_each_text_once(spark, tmp_path, capsys):
+    token_digests(spark, documents(spark, tmp_path, ["some words"])).explain()
+    assert len(re.findall(r"encode\w*\(text", capsys.readouterr().out)) == 1
+
+
+def test_stored_ids_decode_like_fresh_ones(spark, tmp_path):
+    docs = spark.read.parquet(documents(spark, tmp_path, strange_texts()) + "/documents.parquet")
+    definition = read_definition(default_vocabulary())
+    encode_documents(docs, definition).write.parquet(str(tmp_path / "ids"))
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    stored = stored.withColumn("decoded", decoded(stored.token_ids, definition))
+    assert sorted(stored.collect()) == sorted(encode_documents(docs, definition, decode=True).collect())
+
+
 def test_counts_come_from_the_cache_when_there(spark, tmp_path, library):
     texts = strange_texts() + ["again and again"] * 5
     root, cache = documents(spark, tmp_path, texts), str(tmp_path / "cache")

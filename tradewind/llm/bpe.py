@@ -247,10 +247,31 @@ def decoded(ids: Column, definition: str) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """doc_id, n_tokens and token_ids (packed) of every row of ``docs``, nulls and repeated rows included."""
-    ids = docs.select("doc_id", encoded(F.col("text"), definition).alias("token_ids"))
-    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids")
+def encoded_and_decoded(text: Column, definition: str) -> Column:
+    """Struct of the packed ``token_ids`` of a string column and the text ``decoded`` from them.
+
+    Spark would encode every text twice for ``encoded(text)`` beside
+    ``decoded(encoded(text))``; this encodes it once.
+    """
+    @F.arrow_udf("token_ids binary, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        bpe = codec(definition)
+        ids = bpe.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string(), size=len(ids))],
+                                          ["token_ids", "decoded"])
+    return encode_and_decode(text)
+
+
+def encode_documents(docs: DataFrame, definition: str, decode: bool = False) -> DataFrame:
+    """doc_id, n_tokens and token_ids (packed) of every row of ``docs``, nulls and repeated rows included.
+
+    With ``decode`` also ``decoded``, the text of these ids.
+    """
+    if decode:
+        ids = docs.select("doc_id", encoded_and_decoded(F.col("text"), definition).alias("tokens")).select("doc_id", "tokens.*")
+    else:
+        ids = docs.select("doc_id", encoded(F.col("text"), definition).alias("token_ids"))
+    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), *ids.columns[1:])
 
 
 def token_digests(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -260,6 +281,6 @@ def token_digests(spark: SparkSession, sf_dir: str, vocabulary: str | None = Non
     byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     definition = read_definition(vocabulary or default_vocabulary())
-    ids = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), definition)
-    return ids.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                      F.sha2(decoded(F.col("token_ids"), definition).cast("binary"), 256).alias("decoded_sha256"))
+    tokens = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), definition, decode=True)
+    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
