partner_order_report: group lines where the report is sorted

Symptom: The report shuffled its order lines far more than it read them; the nested lines of every order moved twice after they were built.
Evidence: On 4,200,000 input rows it wrote 794 MB of shuffle and read 997 MB. One shuffle grouped the lines, a second joined the order headers and a third sorted the result.
Fix: Join the headers to the plain lines, deal these out by date, order and shop, and group and sort them there. Orders or accounts that are listed twice still give a row each. No table is forced to broadcast.
Effect: at 1 GB of input CPU 845 -> 906 s, shuffle 7.71 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3595 -> 3683 s, shuffle 51.23 -> 35.30 GB, spill 0.11 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 814 -> 819 s, shuffle 6.75 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -88,29 +88,34 @@ def partner_order_report(spark: SparkSession, root: str, shop_id: int | None = N
     """Per (shop, order): buyer, status and label, that shop's priced lines, total and count.
 
     Lines are grouped by (shop, order), never by shop alone, so a shop with
-    a large share of all lines is spread over many groups.  Headers are
-    joined after aggregation, when there is one row per group.  Newest
-    orders first.  ``shop_id`` narrows the report to one shop; the filter
-    reaches the Parquet scan of the lines.
+    a large share of all lines is spread over many groups.  Newest orders
+    first: the lines are dealt out in that order before they are grouped, so
+    that the nested lines stay where they are built.  ``shop_id`` narrows
+    the report to one shop; the filter reaches the Parquet scan of the lines.
     """
     t = Tables(spark, root)
     lines = t.purchase_lines
     if shop_id is not None:
         lines = lines.filter(F.col("shop_id") == shop_id)
+    # Numbers of the rows keep orders and accounts that are listed twice apart in the groups.
+    headers = (t.purchases.select("purchase_id", "dt", "status", "account_id",
+                                  F.monotonically_increasing_id().alias("_order"))
+               .join(t.accounts.select("account_id", "email", F.monotonically_increasing_id().alias("_account")),
+                     "account_id", "left"))
     priced = (price_lines(lines, t.offers)
               .join(t.products.select("product_id", F.col("name").alias("product_name")),
                     "product_id", "left")
-              .withColumn("model", F.coalesce("offer_model", F.lit(""))))
-    groups = _nest(priced, ["shop_id", "purchase_id"],
+              .withColumn("model", F.coalesce("offer_model", F.lit("")))
+              .join(headers, "purchase_id"))
+    newest_first = [F.col("dt").desc(), F.col("purchase_id").desc(), F.col("shop_id")]
+    groups = _nest(priced.repartitionByRange(*newest_first),
+                   ["shop_id", *headers.columns],
                    ["line_id", "product_id", "product_name", "model", "quantity",
                     "unit_price", "line_total"])
-    headers = (t.purchases.select("purchase_id", "dt", "status", "account_id")
-               .join(t.accounts.select("account_id", "email"), "account_id", "left"))
-    return (groups.join(headers, "purchase_id")
+    return (groups.orderBy(*newest_first)
             .select("shop_id", "purchase_id", "dt", "status",
                     status_label(F.col("status")).alias("status_label"),
-                    "account_id", "email", "total", "line_count", "lines")
-            .orderBy(F.col("dt").desc(), F.col("purchase_id").desc(), F.col("shop_id")))
+                    "account_id", "email", "total", "line_count", "lines"))
 
 
 PARTNER_ORDER_REPORT_SQL = f"""
