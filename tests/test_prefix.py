@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import ordering
 from tradewind.operators.ordering import page_slice, with_positions
-from tradewind.operators.prefix import with_prior_sums
+from tradewind.operators.prefix import with_prior_max, with_prior_sums
 
 
 def _brute_prior_sums(rows):
@@ -67,3 +67,10 @@ def test_page_slices(spark, monkeypatch):
         page = near.orderBy(F.desc("at"), F.desc("id")).offset(before).limit(limit).collect()
         assert [r.id for r in page] == want[skip:skip + limit] and total == 1000
         assert near.count() <= 120
+
+
+def test_prior_max_reads_its_rows_once(spark):
+    """What earlier slices held is known by then, so each use of the result costs one scan."""
+    rows = spark.range(100).select("id", (F.col("id") * 7 % 100).alias("v"))
+    plan = with_prior_max(rows, [F.col("id")], "v", "m", num_slices=4)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().toString().count("parquet") == 1

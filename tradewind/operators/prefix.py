@@ -62,6 +62,8 @@ def with_prior_max(df: DataFrame, order: Sequence[Column], value: str, name: str
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_max = (stored.groupBy("_slice").agg(F.max("_v").alias("_m"))
                  .select("_slice", F.max("_m").over(earlier).alias("_earlier")))
+    # One row per slice, found once for all later reads of the result.
+    slice_max = spark.createDataFrame(slice_max.toArrow())
     return (stored.join(F.broadcast(slice_max), "_slice")
             .withColumn(name, F.greatest("_earlier", "_before"))
             .drop("_slice", "_v", "_before", "_earlier"))

@@ -63,6 +63,7 @@ PENDING_REQ = T.StructType([T.StructField("request_id", T.LongType()),
                             T.StructField("t", T.LongType()),
                             T.StructField("limit", T.LongType()),
                             T.StructField("period", T.LongType())])
+KEYS = T.StructType([T.StructField("limit_key", T.StringType())])
 WINDOW = T.StructType([T.StructField("limit_key", T.StringType()), T.StructField("t", T.LongType())])
 REQ_OUT = T.StructType([T.StructField("request_id", T.LongType()),
                         T.StructField("dropped", T.BooleanType()),
@@ -123,20 +124,18 @@ class RateLimitStream:
                             period.alias("period"))
         flagged = flag_late(rows, carried, "request_id", self.tolerance)
         new_max = _new_max(flagged, carried)
-        dropped = flagged.filter("late").select("request_id", F.lit(True).alias("dropped"),
-                                                F.lit(None).cast("boolean").alias("allowed"))
-        on_time = flagged.filter(~F.col("late"))
-        free = on_time.filter(F.col("limit_key").isNull()).select(
-            "request_id", F.lit(False).alias("dropped"), F.lit(True).alias("allowed"))
+        limited = ~F.col("late") & F.col("limit_key").isNotNull()
+        unlimited = flagged.filter(~limited).select("request_id", F.col("late").alias("dropped"),
+                                                    F.when(~F.col("late"), True).alias("allowed"))
         pending = (store.read("pending", prev, PENDING_REQ)
-                   .unionByName(on_time.filter(F.col("limit_key").isNotNull())
-                                .select(*PENDING_REQ.fieldNames())))
+                   .unionByName(flagged.filter(limited).select(*PENDING_REQ.fieldNames())))
         ready = F.lit(True) if finish or new_max is None else F.col("t") < F.lit(new_max - self.tolerance)
         released = pending.filter(ready)
+        store.write("keys", epoch, released.select("limit_key").distinct())
+        keys = store.read("keys", epoch, KEYS)
         windows = BucketTable(store, "window", WINDOW, "limit_key")
-        touched = windows.buckets_of(released)
+        touched = windows.buckets_of(keys)
         window = windows.read(prev, touched)
-        keys = released.select("limit_key").distinct()
         state_rows = window.join(keys, "limit_key", "left_semi").select(
             F.lit(0).alias("kind"), "limit_key", F.lit(None).cast("bigint").alias("request_id"), "t",
             F.lit(None).cast("bigint").alias("limit"), F.lit(None).cast("bigint").alias("period"))
@@ -150,7 +149,7 @@ class RateLimitStream:
             "request_id", F.lit(False).alias("dropped"), "allowed")
         new_window = (window.join(keys, "limit_key", "left_anti")
                       .unionByName(folded.filter(F.col("kind") == 0).select("limit_key", "t")))
-        store.write("out", epoch, dropped.unionByName(free).unionByName(decided))
+        store.write("out", epoch, unlimited.unionByName(decided))
         store.write("pending", epoch, pending.filter(~ready))
         windows.write(epoch, prev, touched, new_window)
         store.write("meta", epoch, self.spark.createDataFrame([(new_max,)], META))
